@@ -1,22 +1,41 @@
 """Runnable jobs: each takes a session and the folder holding the tables.
 
 Every job reads the Parquet tables it needs from ``tables_dir`` (files named
-``<table>.parquet``) under their declared schemas and returns a DataFrame;
-jobs with side effects (snapshots, exports) write under an output folder that
-the caller passes or, by default, a fresh folder beside the checkpoints.
+``<table>.parquet``) under their declared schemas and returns a DataFrame.
+Jobs with side effects (snapshots, exports, curated tables, merges) write
+under a fresh run folder beside the session's checkpoints (see
+``stresslens.session.run_folder``) and return what they wrote, read back.
+The library functions they call take explicit paths for production use.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stresslens.plans import analytics, curation, incremental, quality, refresh, reports
 from stresslens.plans.pipeline import ScoringPipeline
-from stresslens.sources.ledger import read_named
+from stresslens.session import run_folder
+from stresslens.sources import sinks
+from stresslens.sources.ledger import read_ledger, read_named, table_path
+
+CUTOFF = incremental.DEFAULT_CUTOFF
+
+
+def _txns(spark, d):
+    return read_named(spark, d, "ledger_txns")
+
+
+def _holders(spark, d):
+    return read_named(spark, d, "account_holders")
 
 
 def load_pipeline(spark: SparkSession, tables_dir: str) -> ScoringPipeline:
-    return ScoringPipeline(read_named(spark, tables_dir, "ledger_txns"), read_named(spark, tables_dir, "account_holders"))
+    return ScoringPipeline(_txns(spark, tables_dir), _holders(spark, tables_dir))
+
 
+# ---- scoring chain -----------------------------------------------------------------------
 
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated transactions of known holders with calendar columns and flags."""
@@ -56,3 +75,276 @@ def user_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One platform KPI row."""
     return load_pipeline(spark, tables_dir).kpi_summary()
+
+
+# ---- sources, sinks and refreshes ---------------------------------------------------------
+
+def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ledger deliveries read under the declared schema, exactly as stored."""
+    txns, _ = read_ledger(spark, table_path(tables_dir, "ledger_txns"), table_path(tables_dir, "account_holders"))
+    return txns
+
+
+def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot the three marts and report their row counts."""
+    pipe = load_pipeline(spark, tables_dir)
+    marts = dict(zip(refresh.MART_NAMES, (pipe.cohort_health(), pipe.user_risk_profile(), pipe.kpi_summary())))
+    return sinks.materialize_marts(spark, marts, run_folder(spark, "marts"))
+
+
+def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the KPI row, cohort health and the top-500 profiles as JSON records."""
+    pipe = load_pipeline(spark, tables_dir)
+    exports = refresh.export_frames(pipe.kpi_summary(), pipe.cohort_health(), pipe.user_risk_profile())
+    return sinks.export_json(spark, exports, run_folder(spark, "exports"))
+
+
+def export_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the holder table as CSV and return it read back under the declared schema."""
+    path = run_folder(spark, "users-csv")
+    sinks.export_users_csv(_holders(spark, tables_dir), path)
+    return sinks.read_users_csv(spark, path)
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the staged, velocity, signal, score and mart relations as SQL views."""
+    pipe = load_pipeline(spark, tables_dir)
+    relations = {
+        "stg_transactions": pipe.staged,
+        "int_spend_velocity": pipe.velocity(),
+        "int_income_signals": pipe.signals,
+        "int_stress_scores": pipe.scores,
+        "mart_cohort_health": pipe.cohort_health(),
+        "mart_user_risk_profile": pipe.user_risk_profile(),
+        "mart_kpi_summary": pipe.kpi_summary(),
+    }
+    return sinks.publish_views(spark, relations)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source and output quality check with observed, expected and pass/fail."""
+    pipe = load_pipeline(spark, tables_dir)
+    return quality.quality_report(spark, pipe.txns, pipe.holders, pipe.user_risk_profile(), pipe.cohort_health())
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate, score, snapshot, check and export; returns the run report."""
+    return refresh.daily_refresh(spark, _txns(spark, tables_dir), _holders(spark, tables_dir), run_folder(spark, "refresh"))
+
+
+def dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the six dashboard datasets; returns (dataset, row_count)."""
+    return refresh.dashboard_datasets(
+        spark, _txns(spark, tables_dir), _holders(spark, tables_dir), run_folder(spark, "dashboard")
+    )
+
+
+# ---- dashboard reports -------------------------------------------------------------------
+
+def platform_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: band shares of the platform and the mean of cohort means."""
+    return reports.platform_timeline(load_pipeline(spark, tables_dir).cohort_health())
+
+
+def cohort_stress_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stress score per month and cohort."""
+    return reports.cohort_stress_trend(load_pipeline(spark, tables_dir).scores_units)
+
+
+def cohort_component_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort, the mean of each stress component."""
+    return reports.cohort_component_means(load_pipeline(spark, tables_dir).scores_units)
+
+
+def component_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long form of the component means for the focus cohort and for every cohort."""
+    return reports.component_breakdown(reports.cohort_component_means(load_pipeline(spark, tables_dir).scores_units))
+
+
+def latest_cohort_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort, the latest non-NULL value of every cohort-health measure."""
+    return reports.latest_cohort_snapshot(load_pipeline(spark, tables_dir).cohort_health())
+
+
+def cohort_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort, the mean stress persistence rate of its holders."""
+    return reports.cohort_persistence(load_pipeline(spark, tables_dir).user_risk_profile())
+
+
+def top_risk_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 500 highest-priority risk profiles."""
+    return reports.top_risk_users(load_pipeline(spark, tables_dir).user_risk_profile())
+
+
+def cohort_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cohorts among profiled holders."""
+    return reports.cohort_list(load_pipeline(spark, tables_dir).user_risk_profile())
+
+
+# ---- curation ----------------------------------------------------------------------------
+
+def ledger_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the curated ledger (latest delivery per transaction) and return it."""
+    path = run_folder(spark, "curated-ledger")
+    curation.ledger_dedup(_txns(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the curated ledger before the cutoff and merge the later batch into it in place."""
+    return curation.incremental_ledger_merge(spark, _txns(spark, tables_dir), CUTOFF, run_folder(spark, "ledger-merge"))
+
+
+def holder_changes_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the holder change feed to the holder table in place."""
+    return curation.holder_changes_merge(
+        spark, _holders(spark, tables_dir), read_named(spark, tables_dir, "holder_changes"), run_folder(spark, "holders")
+    )
+
+
+def holder_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versioned holder attributes with validity intervals."""
+    return curation.holder_history(_holders(spark, tables_dir), read_named(spark, tables_dir, "holder_changes"))
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split deliveries into a clean table and a quarantine table with reasons; return the quarantine."""
+    base = run_folder(spark, "quarantine")
+    return curation.quarantine_invalid_rows(
+        _txns(spark, tables_dir), _holders(spark, tables_dir), read_named(spark, tables_dir, "spend_categories"),
+        os.path.join(base, "clean"), os.path.join(base, "quarantine"),
+    )
+
+
+def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated transactions that belong to no holder."""
+    return curation.orphan_transactions(_txns(spark, tables_dir), _holders(spark, tables_dir))
+
+
+def idle_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holders without any delivery."""
+    return curation.idle_holders(_txns(spark, tables_dir), _holders(spark, tables_dir))
+
+
+def duplicate_transaction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions delivered more than once."""
+    return curation.duplicate_transaction_report(_txns(spark, tables_dir))
+
+
+def ledger_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row, NULL and distinct counts of every ledger column."""
+    return curation.ledger_profile(_txns(spark, tables_dir))
+
+
+def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late deliveries per transaction month."""
+    return curation.late_row_report(_txns(spark, tables_dir))
+
+
+# ---- incremental -------------------------------------------------------------------------
+
+def restatement_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest month per holder whose scores a post-cutoff batch may change."""
+    return incremental.restatement_scope(_txns(spark, tables_dir), _holders(spark, tables_dir), CUTOFF)
+
+
+def incremental_stress_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored scores refreshed in place after the post-cutoff batch."""
+    return incremental.incremental_stress_refresh(
+        spark, _txns(spark, tables_dir), _holders(spark, tables_dir), CUTOFF, run_folder(spark, "scores")
+    )
+
+
+def as_of_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk profiles as a run at the cutoff would have produced them."""
+    return incremental.as_of_risk_profile(_txns(spark, tables_dir), _holders(spark, tables_dir), CUTOFF)
+
+
+# ---- analytics ---------------------------------------------------------------------------
+
+def weekly_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per holder and week: debit, credit and high-risk totals and count."""
+    return analytics.weekly_user_spend(load_pipeline(spark, tables_dir).staged)
+
+
+def category_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and category: counts, holders and amounts."""
+    return analytics.category_monthly_spend(load_pipeline(spark, tables_dir).staged)
+
+
+def state_month_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and month: holders, mean score and alerts."""
+    return analytics.state_month_health(load_pipeline(spark, tables_dir).scores_units)
+
+
+def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort and channel: debit spend and share."""
+    return analytics.channel_mix(load_pipeline(spark, tables_dir).staged)
+
+
+def weekday_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort and weekday: debit count, amount and ticket size."""
+    return analytics.weekday_spend_profile(load_pipeline(spark, tables_dir).staged)
+
+
+def merchant_spend_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the top ten merchants by debit spend."""
+    return analytics.merchant_spend_ranking(load_pipeline(spark, tables_dir).staged)
+
+
+def declared_vs_observed_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against observed monthly income per holder."""
+    pipe = load_pipeline(spark, tables_dir)
+    return analytics.declared_vs_observed_income(pipe.signals, pipe.holders)
+
+
+def band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Band-to-band moves between consecutive active months."""
+    return analytics.band_transitions(load_pipeline(spark, tables_dir).scores_units)
+
+
+def at_risk_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest and current at-risk month streaks per holder."""
+    return analytics.at_risk_streaks(load_pipeline(spark, tables_dir).scores_units)
+
+
+def first_at_risk_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First at-risk month per holder and its distance from account opening."""
+    pipe = load_pipeline(spark, tables_dir)
+    return analytics.first_at_risk_month(pipe.scores_units, pipe.holders)
+
+
+def cohort_top_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort, the ten highest-priority holders."""
+    return analytics.cohort_top_queue(load_pipeline(spark, tables_dir).user_risk_profile())
+
+
+def monthly_kpi_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI row for every month."""
+    return analytics.monthly_kpi_series(load_pipeline(spark, tables_dir).scores_units)
+
+
+def stress_period_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending inside and outside labelled stress periods."""
+    return analytics.stress_period_lift(load_pipeline(spark, tables_dir).staged)
+
+
+def top_spend_accelerations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 sharpest rises in short-window spend."""
+    return analytics.top_spend_accelerations(load_pipeline(spark, tables_dir).velocity())
+
+
+def new_critical_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holders newly escalated to CRITICAL in their latest month."""
+    pipe = load_pipeline(spark, tables_dir)
+    return analytics.new_critical_holders(pipe.scores_units, pipe.user_risk_profile())
+
+
+def stress_period_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive stress-labelled transactions per holder."""
+    return analytics.stress_period_episodes(load_pipeline(spark, tables_dir).staged)
+
+
+def cohort_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debit and credit totals with cohort, month and grand subtotals."""
+    return analytics.cohort_month_rollup(load_pipeline(spark, tables_dir).staged)

@@ -44,3 +44,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and cut its lineage (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of a job, beside the session's checkpoints."""
+    import uuid
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/stresslens-runs/{name}-{uuid.uuid4().hex[:12]}"
