@@ -14,9 +14,12 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     """One row per ``key``: the row with the greatest ``order_col``.
 
     Rows tied on key and ``order_col`` must be identical (exact re-deliveries),
-    so which of them survives does not matter. Spark plans the row_number
-    filter as a per-group limit, applied on the map side before the shuffle.
+    so which of them survives does not matter. Repeated keys are rare, so the
+    rows are hash-partitioned by key first: otherwise Spark would add a
+    map-side group limit that sorts every input partition before the shuffle
+    to drop only the few repeats.
     """
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return df.withColumn("_latest_rank", F.row_number().over(w)).where(F.col("_latest_rank") == 1).drop("_latest_rank")
+    ranked = df.repartition(*keys).withColumn("_latest_rank", F.row_number().over(w))
+    return ranked.where(F.col("_latest_rank") == 1).drop("_latest_rank")

@@ -9,7 +9,7 @@ per-transaction jobs use these operators instead:
   each task counts its block of every key and a small per-block table turns
   block counts into offsets.
 * ``chunked_window`` cuts each key into chunks of ``chunk_rows`` consecutive
-  positions and copies the last ``halo`` rows of each chunk into the next one,
+  positions and copies the ``halo`` rows before each chunk into it,
   so bounded ROWS frames and lags are evaluated per chunk, in parallel, with
   exactly the rows a whole-key window would see.
 * ``running_totals`` adds unbounded running sums the same way: per-chunk sums
@@ -67,17 +67,25 @@ def sequence_positions(
 
 
 def with_chunks(df: DataFrame, pos_col: str, chunk_rows: int, halo: int) -> DataFrame:
-    """Assign ``_chunk`` and copy each chunk's last ``halo`` rows into the next chunk as ``_halo`` rows."""
-    if halo > chunk_rows:
-        raise ValueError(f"halo ({halo}) must not exceed chunk_rows ({chunk_rows})")
+    """Assign ``_chunk`` and copy the ``halo`` rows before each chunk into it as ``_halo`` rows.
+
+    A row at 0-based position ``p`` is copied into every later chunk ``c``
+    whose first position ``c * chunk_rows`` is at most ``halo`` rows after it;
+    when ``halo`` exceeds ``chunk_rows`` that spans several chunks.
+    """
+    if chunk_rows < 1 or halo < 0:
+        raise ValueError("chunk_rows must be positive and halo non-negative")
     p0 = F.col(pos_col) - F.lit(1)
     chunk = F.floor(p0 / F.lit(chunk_rows)).cast("long")
-    in_tail = (p0 % F.lit(chunk_rows)) >= F.lit(chunk_rows - halo)
-    shifts = F.when(in_tail & F.lit(halo > 0), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    reach = -(-halo // chunk_rows)  # most chunks ahead a row can be needed in
+    shifts = F.filter(
+        F.array(*[F.lit(k) for k in range(reach + 1)]),
+        lambda k: (k == 0) | (p0 >= (chunk + k) * F.lit(chunk_rows) - F.lit(halo)),
+    )
     return (
         df.withColumn("_shift", F.explode(shifts))
         .withColumn("_chunk", chunk + F.col("_shift"))
-        .withColumn("_halo", F.col("_shift") == F.lit(1))
+        .withColumn("_halo", F.col("_shift") > F.lit(0))
         .drop("_shift")
     )
 

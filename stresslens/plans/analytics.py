@@ -22,16 +22,21 @@ from stresslens.plans.signals import INCOME_SIGNALS_SQL
 from stresslens.plans.staging import STAGE_TRANSACTIONS_SQL
 from stresslens.plans.velocity import SPEND_VELOCITY_SQL, with_positions
 
-DEBIT = F.col("transaction_type") == "debit"
-CREDIT = F.col("transaction_type") == "credit"
+
+def _debit():
+    return F.col("transaction_type") == "debit"
+
+
+def _credit():
+    return F.col("transaction_type") == "credit"
 
 
 def weekly_user_spend(staged: DataFrame) -> DataFrame:
     """Per holder and week (Monday): debit spend, credit income, high-risk spend and row count."""
     c = cents("amount")
     agg = staged.groupBy("user_id", "txn_week").agg(
-        F.sum(F.when(DEBIT, c)).alias("_d"),
-        F.sum(F.when(CREDIT, c)).alias("_c"),
+        F.sum(F.when(_debit(), c)).alias("_d"),
+        F.sum(F.when(_credit(), c)).alias("_c"),
         F.sum(F.when(F.col("is_high_risk") == 1, c)).alias("_h"),
         F.count(F.lit(1)).alias("txn_count"),
     )
@@ -48,7 +53,7 @@ def category_monthly_spend(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("txn_count"),
         F.count_distinct("user_id").alias("holders"),
         F.sum(c).alias("_t"),
-        F.sum(F.when(DEBIT, c)).alias("_d"),
+        F.sum(F.when(_debit(), c)).alias("_d"),
     )
     return agg.select(
         "txn_month", "category", "txn_count", "holders", dollars("_t").alias("total_amount"),
@@ -73,7 +78,7 @@ def state_month_health(scores: DataFrame) -> DataFrame:
 def _debits_by_user(staged: DataFrame, extra: list[str]) -> DataFrame:
     """Debit rows with an amount, pre-aggregated per (user_id, cohort, *extra)."""
     return (
-        staged.where(DEBIT & F.col("amount").isNotNull())
+        staged.where(_debit() & F.col("amount").isNotNull())
         .groupBy("user_id", "cohort", *extra)
         .agg(F.sum(cents("amount")).alias("_c"), F.count(F.lit(1)).alias("_n"))
     )
@@ -105,7 +110,7 @@ def weekday_spend_profile(staged: DataFrame) -> DataFrame:
 def merchant_spend_ranking(staged: DataFrame, top: int = 10) -> DataFrame:
     """Per category, the merchants with the highest debit spend (rank 1..top, ties by name)."""
     agg = (
-        staged.where(DEBIT & F.col("merchant_name").isNotNull() & F.col("amount").isNotNull())
+        staged.where(_debit() & F.col("merchant_name").isNotNull() & F.col("amount").isNotNull())
         .groupBy("category", "merchant_name")
         .agg(F.sum(cents("amount")).alias("_c"), F.count(F.lit(1)).alias("txn_count"))
     )
@@ -219,7 +224,7 @@ def monthly_kpi_series(scores_units: DataFrame) -> DataFrame:
 def stress_period_lift(staged: DataFrame) -> DataFrame:
     """Per stress-period label (true, false, NULL): counts, debit spend, high-risk share and mean debit."""
     c = cents("amount")
-    debit_amount = F.when(DEBIT & c.isNotNull(), c)
+    debit_amount = F.when(_debit() & c.isNotNull(), c)
     agg = staged.groupBy("is_stress_period").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.count_distinct("user_id").alias("holders"),
@@ -298,7 +303,7 @@ def cohort_month_rollup(staged: DataFrame) -> DataFrame:
     """Debit and credit totals by cohort and month with cohort, month and grand subtotals."""
     c = cents("amount")
     per_user = staged.groupBy("user_id", "cohort", "txn_month").agg(
-        F.sum(F.when(DEBIT, c)).alias("_d"), F.sum(F.when(CREDIT, c)).alias("_c"), F.count(F.lit(1)).alias("_n")
+        F.sum(F.when(_debit(), c)).alias("_d"), F.sum(F.when(_credit(), c)).alias("_c"), F.count(F.lit(1)).alias("_n")
     )
     # grouping_id: bit 1 = txn_month rolled up, bit 2 = cohort rolled up.
     cube = per_user.cube("cohort", "txn_month").agg(
