@@ -176,6 +176,11 @@ def top_risk_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_risk_users(load_pipeline(spark, tables_dir).user_risk_profile())
 
 
+def intervention_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's default queue: the 20 at-risk holders with the highest priority."""
+    return reports.intervention_queue(load_pipeline(spark, tables_dir).user_risk_profile())
+
+
 def cohort_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cohorts among profiled holders."""
     return reports.cohort_list(load_pipeline(spark, tables_dir).user_risk_profile())
