@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stresslens.plans import analytics, curation, incremental, quality, refresh, reports
+from stresslens.plans import analytics, curation, incremental, population, quality, refresh, reports
 from stresslens.plans.pipeline import ScoringPipeline
 from stresslens.session import run_folder
 from stresslens.sources import sinks
@@ -353,3 +353,47 @@ def stress_period_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debit and credit totals with cohort, month and grand subtotals."""
     return analytics.cohort_month_rollup(load_pipeline(spark, tables_dir).staged)
+
+
+# ---- population views ----------------------------------------------------------------------
+
+def holder_score_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each holder's current score as a percentile rank within its cohort."""
+    return population.holder_score_percentile(load_pipeline(spark, tables_dir).user_risk_profile())
+
+
+def band_steady_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-run band shares implied by the observed month-to-month band transitions."""
+    scores = load_pipeline(spark, tables_dir).scores_units
+    return population.band_steady_state(spark, scores, analytics.band_transitions(scores))
+
+
+def point_in_time_cohort_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort-month health under the cohort each holder had at the time."""
+    history = curation.holder_history(_holders(spark, tables_dir), read_named(spark, tables_dir, "holder_changes"))
+    return population.point_in_time_cohort_health(load_pipeline(spark, tables_dir).scores, history)
+
+
+def approx_cohort_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate score median and 90th percentile per cohort and month."""
+    return population.approx_cohort_percentiles(load_pipeline(spark, tables_dir).scores)
+
+
+def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active holders per month."""
+    return population.approx_monthly_active_users(load_pipeline(spark, tables_dir).staged)
+
+
+def approx_category_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate amount quartiles and 99th percentile per category."""
+    return population.approx_category_amount_quantiles(load_pipeline(spark, tables_dir).staged)
+
+
+def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants with at least 2% of the curated rows that name a merchant."""
+    return population.top_merchants(load_pipeline(spark, tables_dir).curated)
+
+
+def stratified_user_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 5% review sample of holders, drawn at the same rate in every cohort."""
+    return population.stratified_user_sample(_holders(spark, tables_dir))
