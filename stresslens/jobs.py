@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stresslens.plans import analytics, curation, incremental, population, quality, refresh, reports
-from stresslens.plans.pipeline import ScoringPipeline
+from stresslens.plans.chain import ScoringChain
 from stresslens.session import run_folder
 from stresslens.sources import sinks
 from stresslens.sources.ledger import read_ledger, read_named, table_path
@@ -31,50 +31,50 @@ def _holders(spark, d):
     return read_named(spark, d, "account_holders")
 
 
-def load_pipeline(spark: SparkSession, tables_dir: str) -> ScoringPipeline:
-    return ScoringPipeline(_txns(spark, tables_dir), _holders(spark, tables_dir))
+def load_chain(spark: SparkSession, tables_dir: str) -> ScoringChain:
+    return ScoringChain(_txns(spark, tables_dir), _holders(spark, tables_dir))
 
 
 # ---- scoring chain -----------------------------------------------------------------------
 
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated transactions of known holders with calendar columns and flags."""
-    return load_pipeline(spark, tables_dir).staged
+    return load_chain(spark, tables_dir).staged
 
 
 def spend_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: rolling 7/30-transaction spend, income, high-risk totals and acceleration."""
-    return load_pipeline(spark, tables_dir).velocity()
+    return load_chain(spark, tables_dir).velocity()
 
 
 def monthly_cashflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holder-month: income, spend, high-risk, weekend and ATM totals with counts."""
-    return load_pipeline(spark, tables_dir).monthly
+    return load_chain(spark, tables_dir).monthly
 
 
 def income_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holder-month: rolling income statistics, changes, ratios and drop flags."""
-    return load_pipeline(spark, tables_dir).signals
+    return load_chain(spark, tables_dir).signals
 
 
 def stress_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holder-month: the seven components, composite score, band, delta and 3-month mean."""
-    return load_pipeline(spark, tables_dir).scores
+    return load_chain(spark, tables_dir).scores
 
 
 def cohort_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort and month: holders, score statistics, band counts and shares."""
-    return load_pipeline(spark, tables_dir).cohort_health()
+    return load_chain(spark, tables_dir).cohort_health()
 
 
 def user_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scored holder: latest month, lifetime history, persistence and intervention priority."""
-    return load_pipeline(spark, tables_dir).user_risk_profile()
+    return load_chain(spark, tables_dir).user_risk_profile()
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One platform KPI row."""
-    return load_pipeline(spark, tables_dir).kpi_summary()
+    return load_chain(spark, tables_dir).kpi_summary()
 
 
 # ---- sources, sinks and refreshes ---------------------------------------------------------
@@ -87,14 +87,14 @@ def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot the three marts and report their row counts."""
-    pipe = load_pipeline(spark, tables_dir)
+    pipe = load_chain(spark, tables_dir)
     marts = dict(zip(refresh.MART_NAMES, (pipe.cohort_health(), pipe.user_risk_profile(), pipe.kpi_summary())))
     return sinks.materialize_marts(spark, marts, run_folder(spark, "marts"))
 
 
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the KPI row, cohort health and the top-500 profiles as JSON records."""
-    pipe = load_pipeline(spark, tables_dir)
+    pipe = load_chain(spark, tables_dir)
     exports = refresh.export_frames(pipe.kpi_summary(), pipe.cohort_health(), pipe.user_risk_profile())
     return sinks.export_json(spark, exports, run_folder(spark, "exports"))
 
@@ -108,7 +108,7 @@ def export_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the staged, velocity, signal, score and mart relations as SQL views."""
-    pipe = load_pipeline(spark, tables_dir)
+    pipe = load_chain(spark, tables_dir)
     relations = {
         "stg_transactions": pipe.staged,
         "int_spend_velocity": pipe.velocity(),
@@ -123,7 +123,7 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every source and output quality check with observed, expected and pass/fail."""
-    pipe = load_pipeline(spark, tables_dir)
+    pipe = load_chain(spark, tables_dir)
     return quality.quality_report(spark, pipe.txns, pipe.holders, pipe.user_risk_profile(), pipe.cohort_health())
 
 
@@ -143,47 +143,47 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def platform_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month: band shares of the platform and the mean of cohort means."""
-    return reports.platform_timeline(load_pipeline(spark, tables_dir).cohort_health())
+    return reports.platform_timeline(load_chain(spark, tables_dir).cohort_health())
 
 
 def cohort_stress_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean stress score per month and cohort."""
-    return reports.cohort_stress_trend(load_pipeline(spark, tables_dir).scores_units)
+    return reports.cohort_stress_trend(load_chain(spark, tables_dir).scores_units)
 
 
 def cohort_component_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort, the mean of each stress component."""
-    return reports.cohort_component_means(load_pipeline(spark, tables_dir).scores_units)
+    return reports.cohort_component_means(load_chain(spark, tables_dir).scores_units)
 
 
 def component_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long form of the component means for the focus cohort and for every cohort."""
-    return reports.component_breakdown(reports.cohort_component_means(load_pipeline(spark, tables_dir).scores_units))
+    return reports.component_breakdown(reports.cohort_component_means(load_chain(spark, tables_dir).scores_units))
 
 
 def latest_cohort_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort, the latest non-NULL value of every cohort-health measure."""
-    return reports.latest_cohort_snapshot(load_pipeline(spark, tables_dir).cohort_health())
+    return reports.latest_cohort_snapshot(load_chain(spark, tables_dir).cohort_health())
 
 
 def cohort_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort, the mean stress persistence rate of its holders."""
-    return reports.cohort_persistence(load_pipeline(spark, tables_dir).user_risk_profile())
+    return reports.cohort_persistence(load_chain(spark, tables_dir).user_risk_profile())
 
 
 def top_risk_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 500 highest-priority risk profiles."""
-    return reports.top_risk_users(load_pipeline(spark, tables_dir).user_risk_profile())
+    return reports.top_risk_users(load_chain(spark, tables_dir).user_risk_profile())
 
 
 def intervention_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's default queue: the 20 at-risk holders with the highest priority."""
-    return reports.intervention_queue(load_pipeline(spark, tables_dir).user_risk_profile())
+    return reports.intervention_queue(load_chain(spark, tables_dir).user_risk_profile())
 
 
 def cohort_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cohorts among profiled holders."""
-    return reports.cohort_list(load_pipeline(spark, tables_dir).user_risk_profile())
+    return reports.cohort_list(load_chain(spark, tables_dir).user_risk_profile())
 
 
 # ---- curation ----------------------------------------------------------------------------
@@ -269,129 +269,129 @@ def as_of_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holder and week: debit, credit and high-risk totals and count."""
-    return analytics.weekly_user_spend(load_pipeline(spark, tables_dir).staged)
+    return analytics.weekly_user_spend(load_chain(spark, tables_dir).staged)
 
 
 def category_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and category: counts, holders and amounts."""
-    return analytics.category_monthly_spend(load_pipeline(spark, tables_dir).staged)
+    return analytics.category_monthly_spend(load_chain(spark, tables_dir).staged)
 
 
 def state_month_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state and month: holders, mean score and alerts."""
-    return analytics.state_month_health(load_pipeline(spark, tables_dir).scores_units)
+    return analytics.state_month_health(load_chain(spark, tables_dir).scores_units)
 
 
 def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort and channel: debit spend and share."""
-    return analytics.channel_mix(load_pipeline(spark, tables_dir).staged)
+    return analytics.channel_mix(load_chain(spark, tables_dir).staged)
 
 
 def weekday_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort and weekday: debit count, amount and ticket size."""
-    return analytics.weekday_spend_profile(load_pipeline(spark, tables_dir).staged)
+    return analytics.weekday_spend_profile(load_chain(spark, tables_dir).staged)
 
 
 def merchant_spend_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category, the top ten merchants by debit spend."""
-    return analytics.merchant_spend_ranking(load_pipeline(spark, tables_dir).staged)
+    return analytics.merchant_spend_ranking(load_chain(spark, tables_dir).staged)
 
 
 def declared_vs_observed_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared against observed monthly income per holder."""
-    pipe = load_pipeline(spark, tables_dir)
+    pipe = load_chain(spark, tables_dir)
     return analytics.declared_vs_observed_income(pipe.signals, pipe.holders)
 
 
 def band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Band-to-band moves between consecutive active months."""
-    return analytics.band_transitions(load_pipeline(spark, tables_dir).scores_units)
+    return analytics.band_transitions(load_chain(spark, tables_dir).scores_units)
 
 
 def at_risk_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest and current at-risk month streaks per holder."""
-    return analytics.at_risk_streaks(load_pipeline(spark, tables_dir).scores_units)
+    return analytics.at_risk_streaks(load_chain(spark, tables_dir).scores_units)
 
 
 def first_at_risk_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First at-risk month per holder and its distance from account opening."""
-    pipe = load_pipeline(spark, tables_dir)
+    pipe = load_chain(spark, tables_dir)
     return analytics.first_at_risk_month(pipe.scores_units, pipe.holders)
 
 
 def cohort_top_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort, the ten highest-priority holders."""
-    return analytics.cohort_top_queue(load_pipeline(spark, tables_dir).user_risk_profile())
+    return analytics.cohort_top_queue(load_chain(spark, tables_dir).user_risk_profile())
 
 
 def monthly_kpi_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI row for every month."""
-    return analytics.monthly_kpi_series(load_pipeline(spark, tables_dir).scores_units)
+    return analytics.monthly_kpi_series(load_chain(spark, tables_dir).scores_units)
 
 
 def stress_period_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spending inside and outside labelled stress periods."""
-    return analytics.stress_period_lift(load_pipeline(spark, tables_dir).staged)
+    return analytics.stress_period_lift(load_chain(spark, tables_dir).staged)
 
 
 def top_spend_accelerations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 sharpest rises in short-window spend."""
-    return analytics.top_spend_accelerations(load_pipeline(spark, tables_dir).velocity())
+    return analytics.top_spend_accelerations(load_chain(spark, tables_dir).velocity())
 
 
 def new_critical_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holders newly escalated to CRITICAL in their latest month."""
-    pipe = load_pipeline(spark, tables_dir)
+    pipe = load_chain(spark, tables_dir)
     return analytics.new_critical_holders(pipe.scores_units, pipe.user_risk_profile())
 
 
 def stress_period_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive stress-labelled transactions per holder."""
-    return analytics.stress_period_episodes(load_pipeline(spark, tables_dir).staged)
+    return analytics.stress_period_episodes(load_chain(spark, tables_dir).staged)
 
 
 def cohort_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debit and credit totals with cohort, month and grand subtotals."""
-    return analytics.cohort_month_rollup(load_pipeline(spark, tables_dir).staged)
+    return analytics.cohort_month_rollup(load_chain(spark, tables_dir).staged)
 
 
 # ---- population views ----------------------------------------------------------------------
 
 def holder_score_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each holder's current score as a percentile rank within its cohort."""
-    return population.holder_score_percentile(load_pipeline(spark, tables_dir).user_risk_profile())
+    return population.holder_score_percentile(load_chain(spark, tables_dir).user_risk_profile())
 
 
 def band_steady_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-run band shares implied by the observed month-to-month band transitions."""
-    scores = load_pipeline(spark, tables_dir).scores_units
+    scores = load_chain(spark, tables_dir).scores_units
     return population.band_steady_state(spark, scores, analytics.band_transitions(scores))
 
 
 def point_in_time_cohort_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort-month health under the cohort each holder had at the time."""
     history = curation.holder_history(_holders(spark, tables_dir), read_named(spark, tables_dir, "holder_changes"))
-    return population.point_in_time_cohort_health(load_pipeline(spark, tables_dir).scores, history)
+    return population.point_in_time_cohort_health(load_chain(spark, tables_dir).scores, history)
 
 
 def approx_cohort_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate score median and 90th percentile per cohort and month."""
-    return population.approx_cohort_percentiles(load_pipeline(spark, tables_dir).scores)
+    return population.approx_cohort_percentiles(load_chain(spark, tables_dir).scores)
 
 
 def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct active holders per month."""
-    return population.approx_monthly_active_users(load_pipeline(spark, tables_dir).staged)
+    return population.approx_monthly_active_users(load_chain(spark, tables_dir).staged)
 
 
 def approx_category_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate amount quartiles and 99th percentile per category."""
-    return population.approx_category_amount_quantiles(load_pipeline(spark, tables_dir).staged)
+    return population.approx_category_amount_quantiles(load_chain(spark, tables_dir).staged)
 
 
 def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchants with at least 2% of the curated rows that name a merchant."""
-    return population.top_merchants(load_pipeline(spark, tables_dir).curated)
+    return population.top_merchants(load_chain(spark, tables_dir).curated)
 
 
 def stratified_user_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

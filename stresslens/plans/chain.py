@@ -1,6 +1,6 @@
 """The scoring chain from raw deliveries to marts, as one composable object.
 
-``ScoringPipeline`` wires the stages together lazily; nothing runs until an
+``ScoringChain`` wires the stages together lazily; nothing runs until an
 action. The scores can be persisted once and shared by the three marts and the
 reports, as a daily refresh does.
 """
@@ -17,7 +17,7 @@ from stresslens.plans import marts, scoring, signals, staging, velocity
 
 
 @dataclass
-class ScoringPipeline:
+class ScoringChain:
     txns: DataFrame
     holders: DataFrame
     cfg: C.StressConfig = field(default_factory=lambda: C.DEFAULT)
@@ -67,8 +67,8 @@ class ScoringPipeline:
     def kpi_summary(self) -> DataFrame:
         return marts.kpi_summary(self.scores_units)
 
-    def with_scores(self, scores_units: DataFrame) -> "ScoringPipeline":
+    def with_scores(self, scores_units: DataFrame) -> "ScoringChain":
         """A copy whose marts read the given (e.g. persisted) scores."""
-        other = ScoringPipeline(self.txns, self.holders, self.cfg)
+        other = ScoringChain(self.txns, self.holders, self.cfg)
         other.__dict__["scores_units"] = scores_units
         return other

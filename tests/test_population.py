@@ -10,8 +10,8 @@ from stresslens.plans import population
 
 
 @pytest.fixture(scope="module")
-def pipe(spark, sf001):
-    return jobs.load_pipeline(spark, sf001)
+def chain(spark, sf001):
+    return jobs.load_chain(spark, sf001)
 
 
 def _rank_ok(value, values, q):
@@ -22,23 +22,23 @@ def _rank_ok(value, values, q):
     return bool(ranks) and min(abs(r - q * n) for r in range(ranks[0], ranks[-1] + 1)) <= 0.01 * n + 1
 
 
-def test_approx_cohort_percentiles_rank_bound(pipe):
+def test_approx_cohort_percentiles_rank_bound(chain):
     groups = defaultdict(list)
-    for r in pipe.scores.select("cohort", "txn_month", "behavioral_stress_score").collect():
+    for r in chain.scores.select("cohort", "txn_month", "behavioral_stress_score").collect():
         groups[(r.cohort, r.txn_month)].append(r.behavioral_stress_score)
-    got = population.approx_cohort_percentiles(pipe.scores).collect()
+    got = population.approx_cohort_percentiles(chain.scores).collect()
     assert len(got) == len(groups)
     for r in got:
         vals = groups[(r.cohort, r.txn_month)]
         assert _rank_ok(r.stress_p50, vals, 0.5) and _rank_ok(r.stress_p90, vals, 0.9)
 
 
-def test_approx_category_quantiles_rank_bound(pipe):
+def test_approx_category_quantiles_rank_bound(chain):
     groups = defaultdict(list)
-    for r in pipe.staged.select("category", "amount").collect():
+    for r in chain.staged.select("category", "amount").collect():
         if r.amount is not None:
             groups[r.category].append(r.amount)
-    got = population.approx_category_amount_quantiles(pipe.staged).collect()
+    got = population.approx_category_amount_quantiles(chain.staged).collect()
     assert {r.category for r in got} == set(groups)
     for r in got:
         qs = [r.p25, r.p50, r.p75, r.p99]
@@ -47,21 +47,21 @@ def test_approx_category_quantiles_rank_bound(pipe):
             assert _rank_ok(v, groups[r.category], q)
 
 
-def test_approx_monthly_active_users_within_five_percent(pipe):
+def test_approx_monthly_active_users_within_five_percent(chain):
     exact = defaultdict(set)
-    for r in pipe.staged.select("txn_month", "user_id").collect():
+    for r in chain.staged.select("txn_month", "user_id").collect():
         exact[r.txn_month].add(r.user_id)
-    got = {r.txn_month: r.approx_active_users for r in population.approx_monthly_active_users(pipe.staged).collect()}
+    got = {r.txn_month: r.approx_active_users for r in population.approx_monthly_active_users(chain.staged).collect()}
     assert set(got) == set(exact)
     for m, users in exact.items():
         assert abs(got[m] - len(users)) <= 0.05 * len(users)
 
 
-def test_top_merchants_thresholds(pipe):
-    names = [r.merchant_name for r in pipe.curated.select("merchant_name").collect() if r.merchant_name is not None]
+def test_top_merchants_thresholds(chain):
+    names = [r.merchant_name for r in chain.curated.select("merchant_name").collect() if r.merchant_name is not None]
     n = len(names)
     f = Counter(names)
-    got = {r.merchant_name: r.est_count for r in population.top_merchants(pipe.curated).collect()}
+    got = {r.merchant_name: r.est_count for r in population.top_merchants(chain.curated).collect()}
     assert {m for m, c in f.items() if c >= 0.02 * n} <= set(got)
     assert all(f[m] >= 0.015 * n for m in got)
     assert all(abs(c - f[m]) <= 0.005 * n for m, c in got.items())
@@ -80,12 +80,12 @@ def test_stratified_sample_is_stable_and_within_bounds(spark, sf001):
         assert abs(drawn[cohort] - 0.05 * n) <= 3 * math.sqrt(0.05 * n) + 1
 
 
-def test_band_steady_state_is_a_fixed_point(spark, pipe):
+def test_band_steady_state_is_a_fixed_point(spark, chain):
     from stresslens.plans.analytics import band_transitions
 
-    transitions = band_transitions(pipe.scores_units)
+    transitions = band_transitions(chain.scores_units)
     p = population.transition_matrix(transitions)
-    share = {r.band: r.share for r in population.band_steady_state(spark, pipe.scores_units, transitions).collect()}
+    share = {r.band: r.share for r in population.band_steady_state(spark, chain.scores_units, transitions).collect()}
     assert list(share) == ["LOW", "MODERATE", "HIGH", "CRITICAL"]
     assert math.isclose(sum(share.values()), 1.0, abs_tol=1e-9)
     for b in share:
