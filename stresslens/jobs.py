@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stresslens.plans import analytics, curation, incremental, population, quality, refresh, reports
+from stresslens.plans import analytics, curation, incremental, outlook, population, quality, refresh, reports
 from stresslens.plans.chain import ScoringChain
 from stresslens.session import run_folder
 from stresslens.sources import sinks
@@ -397,3 +397,15 @@ def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_user_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 5% review sample of holders, drawn at the same rate in every cohort."""
     return population.stratified_user_sample(_holders(spark, tables_dir))
+
+
+# ---- early warning ---------------------------------------------------------------------------
+
+def next_month_stress_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each holder's expected score for the month after its latest scored month."""
+    return outlook.next_month_stress_forecast(load_chain(spark, tables_dir).scores)
+
+
+def transaction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each transaction's amount is for its holder and category."""
+    return outlook.transaction_anomaly_scores(load_chain(spark, tables_dir).staged)
