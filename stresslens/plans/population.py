@@ -17,6 +17,7 @@ from stresslens.functions.expressions import count_if, pct_r2, round_half_up, sc
 from stresslens.plans.marts import USER_RISK_PROFILE_SQL, _pct_r2_sql
 from stresslens.plans.scoring import STRESS_SCORES_SQL
 from stresslens.plans.staging import CURATED_LEDGER_SQL, STAGE_TRANSACTIONS_SQL
+from stresslens.session import checkpoint
 
 # ---- percentile rank within the cohort -------------------------------------------------------
 
@@ -150,12 +151,13 @@ def top_merchants(curated: DataFrame, min_share: float = 0.02) -> DataFrame:
 
     The grouped count is combined map-side, so the shuffle carries one row per
     merchant per task however hot a merchant is; the counts are exact, which
-    is within any error bound asked of an estimate. The row total is one
-    scalar aggregate.
+    is within any error bound asked of an estimate. The per-merchant counts
+    are checkpointed once, and the row total is summed from them, so the
+    ledger is read a single time.
     """
     named = curated.where(F.col("merchant_name").isNotNull())
-    total = named.count()
-    counts = named.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("est_count"))
+    counts = checkpoint(named.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.agg(F.coalesce(F.sum("est_count"), F.lit(0)).alias("n")).first().n
     return counts.where(F.col("est_count").cast("double") >= F.lit(min_share * total))
 
 
