@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """(id, n_shingles, component_id, kept) per document; one document of each group is kept, the smallest id."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = checkpoint(_signatures(docs))
-    folded = signed.where("n > 0").groupBy("print").agg(F.min("id").alias("first"))
+    # Written out, so that joins on a print that very many copies share can be split.
+    folded = checkpoint(signed.where("n > 0").groupBy("print").agg(F.min("id").alias("first")))
     firsts = signed.join(folded.withColumnRenamed("first", "id"), ["print", "id"])
     buckets = firsts.dropDuplicates(["print"]).select("id", "n", F.explode("bands").alias("bucket"))
     centres = buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.min("n").alias("least"), F.count(F.lit(1)).alias("rows"))
