@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from stresslens.llm.line_dedup import drop_common_lines
 from stresslens.llm.near_duplicates import near_duplicates
+from stresslens.llm.packing import pack_documents
+from stresslens.llm.pseudonyms import pseudonym_key, pseudonymise
 from stresslens.llm.quality import score_quality, train_quality
 from stresslens.session import checkpoint_dir
 
@@ -37,10 +39,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give personal data pseudonyms of the same format."""
+    return pseudonymise(docs, pseudonym_key(spark))
+
+
+def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place every document's tokens in training sequences."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
     ("quality classifier", keep_good_quality),
     ("line dedup", drop_repeated_lines),
     ("near-duplicates", drop_near_duplicates),
+    ("personal data", replace_personal_data),
+    ("packing", pack_into_sequences),
 ]
 
 
