@@ -16,13 +16,16 @@ and text columns are read, so further columns never clash.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from stresslens.session import checkpoint
 
@@ -36,43 +39,70 @@ class WordTokenizer:
     """Token ids of whole texts, as packed 32-bit numbers, from a tokenizer that drops white space.
 
     No token spans white space, so a text's ids are those of its words in a row.
-    Words met before are looked up; new ones are encoded together, with a mark
-    between them. Texts that may hold a special token are encoded as they are.
+    Words met before are looked up. New ones are encoded together: those of lower-case
+    Latin letters, which no normalising changes, by the model alone, whose last token of
+    a word shows the word's end; the others with a mark between them. Texts that may
+    hold a special token are encoded as they are.
     """
 
     MARK = "\x01"
+    # Letters a-z and the UTF-8 bytes of those from a-grave to y-diaeresis, then plain punctuation.
+    LETTERS = re.compile(rb"((?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf])+)([.,!?;:]*)").fullmatch
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         with open(path, encoding="utf-8") as file:
-            self.tokenizer = Tokenizer.from_str(file.read())
+            text = file.read()
+        self.tokenizer, self.model = Tokenizer.from_str(text), Tokenizer.from_str(text)
+        self.model.normalizer, self.model.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.mark = self._ids(self.MARK)
-        self.known: dict[bytes, bytes] = {}
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.mark = self._ids(self.MARK)[0]
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> None:
-        ids = self._ids(f" {self.MARK} ".join([w.decode() for w in words]))
-        ends = [*np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)]
-        packed, start = ids.tobytes(), 0
-        for word, end in zip(words, ends, strict=True):
-            self.known[word] = packed[4 * start : 4 * end]
-            start = end + 1
+        split = list(map(self.LETTERS, words))
+        self._learn_marked([w for w, found in zip(words, split) if not found])
+        self._learn_marked(list({found[2] for found in split if found}.difference(self.known)))
+        plain = [found for found in split if found]
+        for first in range(0, len(plain), 200):
+            part = plain[first : first + 200]
+            # The model reads bytes as Latin-1 signs, but for two that have signs of their own.
+            text = b" ".join([found[1] for found in part]).decode("latin-1").replace("\xa0", "\u0142").replace("\xad", "\u0143")
+            ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            packed, start = ids.tobytes(), 0
+            for found, end in zip(part, (4 * np.flatnonzero(self.last[ids]) + 4).tolist(), strict=True):
+                self.known[found[0]] = packed[start:end] + self.known[found[2]]
+                start = end
+
+    def _learn_marked(self, words: list[bytes]) -> None:
+        if words:
+            ids = self._ids(f" {self.MARK} ".join([w.decode() for w in words]))
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(words, [*np.flatnonzero(ids == self.mark).tolist(), len(ids)], strict=True):
+                self.known[word] = packed[4 * start : 4 * end]
+                start = end + 1
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        split = [(t or "").encode("utf-8", "replace").lower() for t in texts]
-        plain = [self.MARK.encode() not in t and not any(s in t for s in self.special) for t in split]
-        words = [t.split() if ok else [] for t, ok in zip(split, plain)]
+            self.known = {b"": b""}
+        lower = [(t or "").encode("utf-8", "replace").lower() for t in texts]
+        plain = [self.MARK.encode() not in t and not any(s in t for s in self.special) for t in lower]
+        words = [t.split() if ok else [] for t, ok in zip(lower, plain)]
         if new := list(set().union(*words).difference(self.known)):
             self._learn(new)
         known = self.known.__getitem__
-        return [b"".join(map(known, w)) if ok else self._ids(t).tobytes() for t, w, ok in zip(texts, words, plain)]
+        return [b"".join(map(known, w)) if ok else self._ids(t or "").tobytes() for t, w, ok in zip(texts, words, plain)]
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which outlives tasks, with the words it knows."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -84,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, size, end = WordTokenizer(tokenizer), 4 * capacity, END_ID.to_bytes(4, "little")
+        words, size, end = shared_tokenizer(tokenizer), 4 * capacity, END_ID.to_bytes(4, "little")
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part, rows = batch.iloc[first : first + 500], []
