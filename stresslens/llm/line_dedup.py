@@ -26,7 +26,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stresslens.session import checkpoint_dir
+from stresslens.session import checkpoint, checkpoint_dir
 
 MIN_LENGTH = 40
 MIN_DOCS = 5
@@ -42,17 +42,22 @@ def split_lines(text: Column) -> Column:
 
 def line_key(line: Column, min_length: int = MIN_LENGTH) -> Column:
     """Two hashes of a line's key; null for lines too short to count."""
-    key = F.translate(F.trim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
+    key = F.trim(line, F.lit(WHITE_SPACE))
+    # Only A-Z change; where no other letters occur, the plain function does the same much faster.
+    key = F.when(F.octet_length(key) == F.length(key), F.lower(key)).otherwise(F.translate(key, UPPER, LOWER))
     hashes = F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
     return F.when(F.length(key) >= min_length, hashes)
 
 
-def count_lines(docs: DataFrame, id_col: str, text_col: str, min_length: int, *by: Column) -> DataFrame:
-    """One row per line key (and ``by``): how many documents hold it, and the largest of their ids."""
+def held_lines(docs: DataFrame, id_col: str, text_col: str, min_length: int = MIN_LENGTH) -> DataFrame:
+    """(id, h1, h2) of every line key that a document holds, once for each document."""
     keys = F.array_distinct(F.transform(split_lines(F.col(text_col)), lambda x: line_key(x, min_length)))
-    lines = docs.select(F.col(id_col).alias("id"), *by, F.explode(keys).alias("key")).where("key IS NOT NULL")
-    groups = [c for c in lines.columns if c not in ("id", "key")]
-    return lines.groupBy("key.h1", "key.h2", *groups).agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("last_id"))
+    return docs.select(F.col(id_col).alias("id"), F.explode(keys).alias("key")).where("key IS NOT NULL").select("id", "key.*")
+
+
+def count_lines(held: DataFrame, *by: str) -> DataFrame:
+    """One row per line key (and ``by``): how many documents hold it, and the largest of their ids."""
+    return held.groupBy(*KEY, *by).agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("last_id"))
 
 
 class LineStore:
@@ -99,19 +104,16 @@ class LineStore:
         self.levels[level].append(path)
 
 
-def common_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS,
-    min_length: int = MIN_LENGTH, batches: int = FANOUT,
-) -> DataFrame:
-    """Lines held by at least ``min_docs`` documents: (h1, h2, docs, last_id).
+def common_lines(held: DataFrame, min_docs: int = MIN_DOCS, batches: int = FANOUT) -> DataFrame:
+    """Lines that at least ``min_docs`` documents hold: (h1, h2, docs, last_id).
 
-    The corpus is read once, its counts dealt into ``batches`` by document, and
-    the batches go through a line store one after another.
+    The counts are dealt into ``batches`` by document, and the batches go through a
+    line store one after another, as arrivals of different days would.
     """
-    spark = docs.sparkSession
+    spark = held.sparkSession
     folder = f"{checkpoint_dir(spark)}/lines-{uuid.uuid4().hex}"
-    batch = F.pmod(F.xxhash64(F.col(id_col)), F.lit(batches)).alias("batch")
-    count_lines(docs, id_col, text_col, min_length, batch).write.partitionBy("batch").parquet(f"{folder}/arrivals")
+    dealt = held.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches)).cast("int"))
+    count_lines(dealt, "batch").write.partitionBy("batch").parquet(f"{folder}/arrivals")
     arrivals = spark.read.schema("h1 long, h2 long, docs long, last_id long, batch int").parquet(f"{folder}/arrivals")
     store = LineStore(spark, f"{folder}/runs")
     for i in range(batches):
@@ -129,9 +131,9 @@ def drop_common_lines(
     (id, text, n_lines, n_dropped) instead. Rows that share an id share its lines'
     fate, and rows without an id lose none.
     """
-    common = common_lines(docs, id_col, text_col, min_docs, min_length)
-    keys = F.array_distinct(F.transform(split_lines(F.col(text_col)), lambda x: line_key(x, min_length)))
-    held = docs.select(F.col(id_col).alias("id"), F.explode(keys).alias("key")).where("key IS NOT NULL").select("id", "key.*")
+    held = checkpoint(held_lines(docs, id_col, text_col, min_length))
+    # Written out, so that the join on a line that very many documents hold can be split.
+    common = checkpoint(common_lines(held, min_docs))
     lost = held.join(common, KEY).where(F.col("id") < F.col("last_id")).groupBy("id").agg(F.collect_set("h1").alias("lost"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = split_lines(F.col("text"))
