@@ -110,3 +110,8 @@ def monday_of_week(d) -> Column:
 def day_of_week_sunday0(d) -> Column:
     """0 for Sunday through 6 for Saturday."""
     return (F.dayofweek(col(d)) - F.lit(1)).cast("int")
+
+
+def utc_midnight(date: str) -> Column:
+    """The moment a day starts in UTC, whatever the session's time zone."""
+    return F.timestamp_micros(F.unix_date(F.col(date)).cast("long") * 86_400_000_000)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stresslens.plans import analytics, curation, incremental, outlook, population, quality, refresh, reports
 from stresslens.plans.chain import ScoringChain
-from stresslens.session import run_folder
+from stresslens.session import apply_recommended_conf, checkpoint, run_folder
 from stresslens.sources import sinks
 from stresslens.sources.ledger import read_ledger, read_named, table_path
 
@@ -32,9 +32,16 @@ def _holders(spark, d):
 
 
 def load_chain(spark: SparkSession, tables_dir: str) -> ScoringChain:
+    apply_recommended_conf(spark)
     return ScoringChain(_txns(spark, tables_dir), _holders(spark, tables_dir))
 
 
+def load_scored_chain(spark: SparkSession, tables_dir: str) -> ScoringChain:
+    """The chain with its scores written out, for jobs that derive several tables from them."""
+    chain = load_chain(spark, tables_dir)
+    return chain.with_scores(checkpoint(chain.scores_units))
+
+
 # ---- scoring chain -----------------------------------------------------------------------
 
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,14 +94,14 @@ def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot the three marts and report their row counts."""
-    pipe = load_chain(spark, tables_dir)
+    pipe = load_scored_chain(spark, tables_dir)
     marts = dict(zip(refresh.MART_NAMES, (pipe.cohort_health(), pipe.user_risk_profile(), pipe.kpi_summary())))
     return sinks.materialize_marts(spark, marts, run_folder(spark, "marts"))
 
 
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the KPI row, cohort health and the top-500 profiles as JSON records."""
-    pipe = load_chain(spark, tables_dir)
+    pipe = load_scored_chain(spark, tables_dir)
     exports = refresh.export_frames(pipe.kpi_summary(), pipe.cohort_health(), pipe.user_risk_profile())
     return sinks.export_json(spark, exports, run_folder(spark, "exports"))
 
@@ -108,7 +115,7 @@ def export_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the staged, velocity, signal, score and mart relations as SQL views."""
-    pipe = load_chain(spark, tables_dir)
+    pipe = load_scored_chain(spark, tables_dir)
     relations = {
         "stg_transactions": pipe.staged,
         "int_spend_velocity": pipe.velocity(),
@@ -123,7 +130,7 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every source and output quality check with observed, expected and pass/fail."""
-    pipe = load_chain(spark, tables_dir)
+    pipe = load_scored_chain(spark, tables_dir)
     return quality.quality_report(spark, pipe.txns, pipe.holders, pipe.user_risk_profile(), pipe.cohort_health())
 
 

@@ -16,11 +16,8 @@ from stresslens.functions.expressions import (
     cents, count_if, dollars, is_at_risk, mean_r4, pct_r2, round_half_up, safe_ratio,
 )
 from stresslens.operators.sequence import DEFAULT_CHUNK_ROWS, chunked_window, running_totals
-from stresslens.plans.marts import KPI_COLUMNS, USER_RISK_PROFILE_SQL, _mean_r4_sql, _pct_r2_sql
-from stresslens.plans.scoring import STRESS_SCORES_UNITS_SQL
-from stresslens.plans.signals import INCOME_SIGNALS_SQL
-from stresslens.plans.staging import STAGE_TRANSACTIONS_SQL
-from stresslens.plans.velocity import SPEND_VELOCITY_SQL, with_positions
+from stresslens.plans.marts import KPI_COLUMNS, _mean_r4_sql, _pct_r2_sql
+from stresslens.plans.velocity import with_positions
 
 
 def _debit():
@@ -323,218 +320,3 @@ def cohort_month_rollup(staged: DataFrame) -> DataFrame:
 
 
 # ---- DuckDB reference queries -------------------------------------------------------------
-
-# Weekly spend per holder.
-WEEKLY_USER_SPEND_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL}), c AS (SELECT *, round(amount * 100)::BIGINT AS c FROM s)
-SELECT user_id, txn_week,
-  sum(c) FILTER (WHERE transaction_type = 'debit')::DOUBLE / 100.0 AS debit_spend,
-  sum(c) FILTER (WHERE transaction_type = 'credit')::DOUBLE / 100.0 AS credit_income,
-  sum(c) FILTER (WHERE is_high_risk = 1)::DOUBLE / 100.0 AS high_risk_spend,
-  count(*) AS txn_count
-FROM c GROUP BY user_id, txn_week
-"""
-
-# Monthly spend per category.
-CATEGORY_MONTHLY_SPEND_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL}), c AS (SELECT *, round(amount * 100)::BIGINT AS c FROM s)
-SELECT txn_month, category, count(*) AS txn_count, count(DISTINCT user_id) AS holders,
-  sum(c)::DOUBLE / 100.0 AS total_amount,
-  sum(c) FILTER (WHERE transaction_type = 'debit')::DOUBLE / 100.0 AS debit_amount
-FROM c GROUP BY txn_month, category
-"""
-
-# Health per state and month.
-STATE_MONTH_HEALTH_SQL = f"""
-WITH s AS ({STRESS_SCORES_UNITS_SQL})
-SELECT state, txn_month, count(*) AS active_users, {_mean_r4_sql("behavioral_stress_score")} AS avg_stress_score,
-  count(*) FILTER (WHERE stress_band = 'CRITICAL') AS critical_count,
-  count(*) FILTER (WHERE stress_band = 'HIGH') AS high_count,
-  {_pct_r2_sql("count(*) FILTER (WHERE stress_band IN ('CRITICAL', 'HIGH'))", "count(*)")} AS pct_at_risk
-FROM s GROUP BY state, txn_month
-"""
-
-# Channel mix of debit spend per cohort.
-CHANNEL_MIX_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL}),
-g AS (
-  SELECT cohort, channel, sum(round(amount * 100)::BIGINT) AS c, count(*) AS txn_count
-  FROM s WHERE transaction_type = 'debit' AND amount IS NOT NULL GROUP BY cohort, channel
-)
-SELECT cohort, channel, c::DOUBLE / 100.0 AS debit_amount, txn_count,
-  round(c::DOUBLE / NULLIF(sum(c) OVER (PARTITION BY cohort), 0)::DOUBLE * 10000) / 10000 AS share_of_cohort
-FROM g
-"""
-
-# Debit profile per cohort and weekday.
-WEEKDAY_SPEND_PROFILE_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL}),
-g AS (
-  SELECT cohort, day_of_week, count(*) AS txn_count, sum(round(amount * 100)::BIGINT) AS c
-  FROM s WHERE transaction_type = 'debit' AND amount IS NOT NULL GROUP BY cohort, day_of_week
-)
-SELECT cohort, day_of_week, txn_count, c::DOUBLE / 100.0 AS debit_amount,
-  round(c::DOUBLE / (txn_count * 100.0::DOUBLE) * 100) / 100 AS avg_ticket
-FROM g
-"""
-
-# Top ten merchants by debit spend per category.
-MERCHANT_SPEND_RANKING_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL}),
-g AS (
-  SELECT category, merchant_name, sum(round(amount * 100)::BIGINT) AS c, count(*) AS txn_count
-  FROM s WHERE transaction_type = 'debit' AND merchant_name IS NOT NULL AND amount IS NOT NULL
-  GROUP BY category, merchant_name
-),
-r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY c DESC, merchant_name COLLATE "binary" ASC) AS rank FROM g)
-SELECT category, rank::INTEGER AS rank, merchant_name, c::DOUBLE / 100.0 AS debit_amount, txn_count
-FROM r WHERE rank <= 10
-"""
-
-# Declared against observed income.
-DECLARED_VS_OBSERVED_INCOME_SQL = f"""
-WITH s AS ({INCOME_SIGNALS_SQL}),
-g AS (
-  SELECT user_id, count(*) AS months_active, count(monthly_income) AS months_with_income,
-         sum(round(monthly_income * 100)::BIGINT) AS si
-  FROM s GROUP BY user_id
-),
-o AS (SELECT g.*, si::DOUBLE / (months_with_income * 100.0::DOUBLE) AS observed_income FROM g)
-SELECT o.user_id, h.cohort, h.avg_monthly_income AS declared_income, o.observed_income, o.months_active,
-       o.months_with_income,
-       round(o.observed_income / NULLIF(h.avg_monthly_income, 0) * 10000) / 10000 AS income_ratio
-FROM o JOIN account_holders h ON o.user_id = h.user_id
-"""
-
-# Band-to-band transitions between consecutive active months.
-BAND_TRANSITIONS_SQL = f"""
-WITH s AS ({STRESS_SCORES_UNITS_SQL}),
-p AS (SELECT user_id, lag(stress_band) OVER (PARTITION BY user_id ORDER BY txn_month) AS from_band,
-             stress_band AS to_band FROM s)
-SELECT from_band, to_band, count(*) AS transitions, count(DISTINCT user_id) AS holders
-FROM p WHERE from_band IS NOT NULL GROUP BY from_band, to_band
-"""
-
-# Longest and current at-risk streaks of calendar months.
-AT_RISK_STREAKS_SQL = f"""
-WITH s AS ({STRESS_SCORES_UNITS_SQL}),
-latest AS (SELECT user_id, max(txn_month) AS latest FROM s GROUP BY user_id),
-r AS (
-  SELECT user_id, txn_month,
-         (year(txn_month) * 12 + month(txn_month))
-           - row_number() OVER (PARTITION BY user_id ORDER BY txn_month) AS grp
-  FROM s WHERE stress_band IN ('CRITICAL', 'HIGH')
-),
-runs AS (SELECT user_id, grp, count(*) AS len, min(txn_month) AS st, max(txn_month) AS en FROM r GROUP BY user_id, grp),
-best AS (
-  SELECT user_id, len, st, en, sum(len) OVER (PARTITION BY user_id) AS at_risk_months FROM runs
-  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY len DESC, st ASC) = 1
-)
-SELECT b.user_id, b.len::INTEGER AS longest_streak, b.st AS streak_start, b.en AS streak_end,
-       b.at_risk_months::BIGINT AS at_risk_months, coalesce(c.len, 0)::INTEGER AS current_streak
-FROM best b JOIN latest l ON b.user_id = l.user_id
-LEFT JOIN runs c ON c.user_id = b.user_id AND c.en = l.latest
-"""
-
-# First at-risk month per holder.
-FIRST_AT_RISK_MONTH_SQL = f"""
-WITH s AS ({STRESS_SCORES_UNITS_SQL}),
-f AS (SELECT user_id, min(txn_month) AS first_at_risk_month FROM s WHERE stress_band IN ('CRITICAL', 'HIGH') GROUP BY user_id)
-SELECT f.user_id, h.created_at, f.first_at_risk_month,
-  ((year(f.first_at_risk_month) * 12 + month(f.first_at_risk_month))
-    - (year(h.created_at) * 12 + month(h.created_at)))::INTEGER AS months_since_created,
-  (SELECT count(*) FROM s WHERE s.user_id = f.user_id AND s.txn_month < f.first_at_risk_month) AS prior_active_months
-FROM f JOIN account_holders h ON f.user_id = h.user_id
-"""
-
-# Top ten holders by priority per cohort.
-COHORT_TOP_QUEUE_SQL = f"""
-WITH p AS ({USER_RISK_PROFILE_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY intervention_priority DESC, user_id ASC) AS rank FROM p)
-SELECT cohort, rank::INTEGER AS rank, user_id, intervention_priority, current_stress_band, current_stress_score
-FROM r WHERE rank <= 10
-"""
-
-# The KPI row per month.
-MONTHLY_KPI_SERIES_SQL = f"""
-WITH s AS ({STRESS_SCORES_UNITS_SQL})
-SELECT txn_month, count(DISTINCT user_id) AS total_users, count(*) AS total_user_months,
-       round(sum(units)::DOUBLE / count(*)) / 10000.0 AS platform_avg_stress,
-       count(*) FILTER (WHERE stress_band = 'CRITICAL') AS critical_alerts,
-       count(*) FILTER (WHERE stress_band = 'HIGH') AS high_alerts,
-       {_pct_r2_sql("count(*) FILTER (WHERE stress_band IN ('CRITICAL', 'HIGH'))", "count(*)")} AS platform_pct_at_risk,
-       {_mean_r4_sql("spend_to_income_ratio")} AS avg_spend_to_income,
-       {_mean_r4_sql("income_cv")} AS avg_income_instability,
-       sum(payday_loan_count)::BIGINT AS total_payday_loan_events
-FROM s GROUP BY txn_month
-"""
-
-# Spending inside and outside labelled stress periods.
-STRESS_PERIOD_LIFT_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL}),
-c AS (SELECT *, CASE WHEN transaction_type = 'debit' THEN round(amount * 100)::BIGINT END AS d FROM s)
-SELECT is_stress_period, count(*) AS txn_count, count(DISTINCT user_id) AS holders,
-  sum(d)::DOUBLE / 100.0 AS debit_amount,
-  round(coalesce(sum(d) FILTER (WHERE is_high_risk = 1), 0)::DOUBLE / NULLIF(sum(d), 0)::DOUBLE * 10000) / 10000
-    AS high_risk_share,
-  round(sum(d)::DOUBLE / (count(d) * 100.0::DOUBLE) * 100) / 100 AS avg_debit
-FROM c GROUP BY is_stress_period
-"""
-
-# The 100 sharpest short-window spend accelerations.
-TOP_SPEND_ACCELERATIONS_SQL = f"""
-WITH v AS ({SPEND_VELOCITY_SQL})
-SELECT transaction_id, user_id, transaction_date, spend_acceleration_7d, rolling_7d_spend
-FROM v WHERE spend_acceleration_7d IS NOT NULL
-ORDER BY spend_acceleration_7d DESC, transaction_id ASC LIMIT 100
-"""
-
-# Holders who just escalated to CRITICAL.
-NEW_CRITICAL_HOLDERS_SQL = f"""
-WITH s AS ({STRESS_SCORES_UNITS_SQL}),
-l AS (
-  SELECT user_id, cohort, txn_month, behavioral_stress_score, stress_band,
-         lag(stress_band) OVER (PARTITION BY user_id ORDER BY txn_month) AS previous_band
-  FROM s QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY txn_month DESC) = 1
-),
-p AS ({USER_RISK_PROFILE_SQL})
-SELECT l.user_id, l.cohort, l.txn_month AS latest_month, l.behavioral_stress_score AS current_stress_score,
-       l.previous_band, p.intervention_priority
-FROM l JOIN p ON l.user_id = p.user_id
-WHERE l.stress_band = 'CRITICAL' AND (l.previous_band IS NULL OR l.previous_band <> 'CRITICAL')
-"""
-
-# Runs of consecutive stress-labelled transactions.
-STRESS_PERIOD_EPISODES_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL}),
-o AS (
-  SELECT *, coalesce(is_stress_period, false) AS lab,
-         coalesce(lag(coalesce(is_stress_period, false)) OVER w, false) AS prev
-  FROM s WINDOW w AS (PARTITION BY user_id ORDER BY transaction_date, transaction_id)
-),
-n AS (
-  SELECT *, sum(CASE WHEN lab AND NOT prev THEN 1 ELSE 0 END)
-              OVER (PARTITION BY user_id ORDER BY transaction_date, transaction_id) AS episode_no
-  FROM o
-)
-SELECT user_id, episode_no::INTEGER AS episode_no, min(transaction_date) AS episode_start,
-       max(transaction_date) AS episode_end, count(*) AS transactions,
-       coalesce(sum(round(amount * 100)::BIGINT) FILTER (WHERE is_high_risk = 1), 0)::DOUBLE / 100.0
-         AS high_risk_amount
-FROM n WHERE lab GROUP BY user_id, episode_no
-"""
-
-# Debit and credit totals with cohort, month and grand subtotals.
-COHORT_MONTH_ROLLUP_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL}),
-c AS (SELECT *, round(amount * 100)::BIGINT AS c FROM s),
-g AS (
-  SELECT cohort, txn_month, GROUPING(cohort, txn_month) AS gid,
-         sum(c) FILTER (WHERE transaction_type = 'debit') AS d,
-         sum(c) FILTER (WHERE transaction_type = 'credit') AS cr, count(*) AS txn_count
-  FROM c GROUP BY GROUPING SETS ((cohort, txn_month), (cohort), (txn_month), ())
-)
-SELECT CASE gid WHEN 0 THEN 'cohort_month' WHEN 1 THEN 'cohort' WHEN 2 THEN 'month' ELSE 'all' END AS level,
-       cohort, txn_month, d::DOUBLE / 100.0 AS debit_amount, cr::DOUBLE / 100.0 AS credit_amount, txn_count
-FROM g
-"""

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stresslens import config as C
-from stresslens.functions.expressions import count_if, pct_r2, round_half_up, score_units, units_mean_r4
-from stresslens.plans.marts import USER_RISK_PROFILE_SQL, _pct_r2_sql
-from stresslens.plans.scoring import STRESS_SCORES_SQL
-from stresslens.plans.staging import CURATED_LEDGER_SQL, STAGE_TRANSACTIONS_SQL
+from stresslens.functions.expressions import count_if, pct_r2, round_half_up, score_units, units_mean_r4, utc_midnight
+from stresslens.plans.marts import _pct_r2_sql
+from stresslens.plans.staging import CURATED_LEDGER_SQL
 from stresslens.session import checkpoint
 
 # ---- percentile rank within the cohort -------------------------------------------------------
@@ -105,7 +104,7 @@ def point_in_time_cohort_health(scores: DataFrame, history: DataFrame) -> DataFr
     """
     s = scores.select("user_id", "txn_month", "behavioral_stress_score", "stress_band").alias("s")
     h = history.select("user_id", "cohort", "valid_from", "valid_to").alias("h")
-    at = F.to_timestamp(F.col("s.txn_month"))
+    at = utc_midnight("s.txn_month")
     cond = (
         (F.col("s.user_id") == F.col("h.user_id"))
         & (F.col("h.valid_from") <= at)
@@ -176,40 +175,6 @@ def stratified_user_sample(holders: DataFrame, fraction: float = 0.05, seed: int
 
 # ---- DuckDB references ---------------------------------------------------------------------------
 
-HOLDER_SCORE_PERCENTILE_SQL = f"""
-WITH p AS ({USER_RISK_PROFILE_SQL}),
-n AS (SELECT cohort, count(*) AS n FROM p GROUP BY cohort)
-SELECT p.user_id, p.cohort, p.current_stress_score,
-  CASE WHEN n.n <= 1 THEN 0.0 ELSE round(
-    (SELECT count(*) FROM p q WHERE q.cohort IS NOT DISTINCT FROM p.cohort AND q.current_stress_score < p.current_stress_score)::DOUBLE
-    / (n.n - 1), 4) END AS cohort_percentile
-FROM p JOIN n ON n.cohort IS NOT DISTINCT FROM p.cohort
-"""
-
-POINT_IN_TIME_COHORT_HEALTH_SQL = f"""
-WITH s AS ({STRESS_SCORES_SQL}),
-base AS (
-  SELECT user_id, 0 AS seq, NULL::BIGINT AS change_id, created_at::TIMESTAMP AS ts, TRUE AS opens, cohort FROM account_holders
-  UNION ALL
-  SELECT user_id, 1, change_id, changed_at, op <> 'delete', cohort FROM (SELECT DISTINCT * FROM holder_changes)
-),
-ev AS (SELECT *, lead(ts) OVER (PARTITION BY user_id ORDER BY seq, ts, change_id) AS valid_to FROM base),
-v AS (SELECT user_id, cohort, ts AS valid_from, valid_to FROM ev WHERE opens),
-j AS (
-  SELECT s.user_id, s.txn_month, v.cohort, s.behavioral_stress_score, s.stress_band
-  FROM s LEFT JOIN v ON v.user_id = s.user_id AND v.valid_from <= s.txn_month::TIMESTAMP
-    AND (v.valid_to IS NULL OR v.valid_to > s.txn_month::TIMESTAMP)
-)
-SELECT cohort, txn_month, count(DISTINCT user_id) AS active_users,
-  round(sum(round(behavioral_stress_score * 10000)::BIGINT)::DOUBLE / count(behavioral_stress_score)) / 10000.0 AS avg_stress_score,
-  {_pct_r2_sql("count(*) FILTER (WHERE stress_band IN ('HIGH', 'CRITICAL'))", "count(*)")} AS pct_at_risk
-FROM j GROUP BY cohort, txn_month
-"""
-
-MONTHLY_ACTIVE_USERS_EXACT_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL})
-SELECT txn_month, count(DISTINCT user_id) AS active_users FROM s GROUP BY txn_month
-"""
 
 MERCHANT_COUNTS_EXACT_SQL = f"""
 WITH c AS ({CURATED_LEDGER_SQL})

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from stresslens import config as C
 from stresslens.functions.expressions import cents, dollars
 from stresslens.operators.sequence import DEFAULT_CHUNK_ROWS, chunked_window, sequence_positions
-from stresslens.plans.staging import STAGE_TRANSACTIONS_SQL
 
 VELOCITY_COLUMNS = [
     "transaction_id", "user_id", "transaction_date", "txn_month", "category", "amount", "transaction_type",
@@ -73,32 +72,3 @@ def spend_velocity(
         dollars("_h30").alias("rolling_30d_high_risk_spend"),
         dollars("_acc").alias("spend_acceleration_7d"),
     )
-
-
-# DuckDB reference query for spend velocity (a whole-holder window).
-SPEND_VELOCITY_SQL = f"""
-WITH s AS ({STAGE_TRANSACTIONS_SQL}),
-c AS (
-  SELECT *, round(amount * 100)::BIGINT AS c FROM s
-),
-r AS (
-  SELECT transaction_id, user_id, transaction_date, txn_month, category, amount, transaction_type, is_high_risk,
-    sum(CASE WHEN transaction_type = 'debit' THEN c ELSE 0 END) OVER f7 AS r7,
-    sum(CASE WHEN transaction_type = 'debit' THEN c ELSE 0 END) OVER f30 AS r30,
-    sum(CASE WHEN transaction_type = 'credit' THEN c ELSE 0 END) OVER f30 AS i30,
-    count(*) OVER f7 AS rolling_7d_txn_count,
-    sum(is_high_risk * c) OVER f30 AS h30
-  FROM c
-  WINDOW f7 AS (PARTITION BY user_id ORDER BY transaction_date, transaction_id
-                ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
-         f30 AS (PARTITION BY user_id ORDER BY transaction_date, transaction_id
-                 ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
-)
-SELECT transaction_id, user_id, transaction_date, txn_month, category, amount, transaction_type, is_high_risk,
-       r7::DOUBLE / 100.0 AS rolling_7d_spend, r30::DOUBLE / 100.0 AS rolling_30d_spend,
-       i30::DOUBLE / 100.0 AS rolling_30d_income, rolling_7d_txn_count,
-       h30::DOUBLE / 100.0 AS rolling_30d_high_risk_spend,
-       (r7 - lag(r7, 7) OVER (PARTITION BY user_id ORDER BY transaction_date, transaction_id))::DOUBLE / 100.0
-         AS spend_acceleration_7d
-FROM r
-"""

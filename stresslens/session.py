@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An aggregate by (user_id, x) after a join by user_id gets a shuffle of its own, on
+    # partly aggregated rows. Otherwise both run in one task per holder, and the join of
+    # a holder with very many transactions can't be split.
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -6,7 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-LEDGER_TABLES = ["ledger_txns", "account_holders", "holder_changes", "spend_categories"]
 
 
 def data_root() -> str:
@@ -57,13 +56,3 @@ def odd() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="stresslens-test-", dir="/tmp")
-
-
-def duck(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in LEDGER_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con

@@ -63,3 +63,16 @@ def diff_frames(spark_df, con, sql: str, ordered: bool = False, limit: int = 5)
             if len(problems) >= limit:
                 break
     return problems
+
+
+LEDGER_TABLES = ["ledger_txns", "account_holders", "holder_changes", "spend_categories"]
+
+
+def duck(tables_dir: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in LEDGER_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con
