@@ -131,7 +131,7 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every source and output quality check with observed, expected and pass/fail."""
     pipe = load_scored_chain(spark, tables_dir)
-    return quality.quality_report(spark, pipe.txns, pipe.holders, pipe.user_risk_profile(), pipe.cohort_health())
+    return quality.quality_report(spark, pipe.txns, pipe.holders, pipe.user_risk_profile(), pipe.cohort_health(), run_folder(spark, "quality"))
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +188,12 @@ def intervention_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.intervention_queue(load_chain(spark, tables_dir).user_risk_profile())
 
 
+def filtered_intervention_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The queue as a team that looks after two cohorts filters it: moderate to critical, 50 holders."""
+    profile = load_chain(spark, tables_dir).user_risk_profile()
+    return reports.intervention_queue(profile, ("MODERATE", "HIGH", "CRITICAL"), ("gig_worker", "recovering"), 50)
+
+
 def cohort_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cohorts among profiled holders."""
     return reports.cohort_list(load_chain(spark, tables_dir).user_risk_profile())

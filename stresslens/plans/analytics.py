@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stresslens import config as C
 from stresslens.functions.expressions import (
     cents, count_if, dollars, is_at_risk, mean_r4, pct_r2, round_half_up, safe_ratio,
 )
 from stresslens.operators.sequence import DEFAULT_CHUNK_ROWS, chunked_window, running_totals
-from stresslens.plans.marts import KPI_COLUMNS, _mean_r4_sql, _pct_r2_sql
+from stresslens.plans.marts import KPI_COLUMNS
 from stresslens.plans.velocity import with_positions
 
 
@@ -317,6 +316,3 @@ def cohort_month_rollup(staged: DataFrame) -> DataFrame:
         level.alias("level"), "cohort", "txn_month", dollars("_d").alias("debit_amount"),
         dollars("_c").alias("credit_amount"), "txn_count",
     )
-
-
-# ---- DuckDB reference queries -------------------------------------------------------------

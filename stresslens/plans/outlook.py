@@ -1,96 +1,101 @@
 """Early-warning views: a next-month score forecast and per-transaction anomaly scores.
 
-Both are plain aggregates, so their state per group stays bounded whatever
-the skew. The forecast fits a least-squares line through a holder's recent
-scores (at most ``window`` rows per holder). The anomaly score compares an
-amount with its holder's usual amounts in the same category, from count, sum
-and sum of squares.
+Both are plain aggregates, so their state per group stays bounded whatever the skew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stresslens import config as C
 from stresslens.functions.expressions import round_half_up
 from stresslens.plans.scoring import stress_band
 
-FORECAST_WINDOW = 6
-ANOMALY_THRESHOLD = 4.0  # |z| at or above this flags a transaction
-MIN_HISTORY = 5  # fewer comparable transactions than this give no score
+PRIOR_MONTHS = 6.0  # weight of the cohort's mean score, in months of a holder's own history
+ANOMALY_THRESHOLD = 5.0  # a score at or above this flags a transaction
+MIN_PEERS = 8  # with fewer other transactions of its own, a holder is compared with everyone
 
 
-def _month_index(c):
-    return (F.year(c) * 12 + F.month(c) - 1).cast("int")
-
-
-def next_month_stress_forecast(scores: DataFrame, window: int = FORECAST_WINDOW, cfg: C.StressConfig = C.DEFAULT) -> DataFrame:
+def next_month_stress_forecast(
+    scores: DataFrame, prior_months: float = PRIOR_MONTHS, cfg: C.StressConfig = C.DEFAULT
+) -> DataFrame:
     """Per holder: the score expected for the calendar month after its latest scored month.
 
-    A least-squares line through the holder's last ``window`` active months
-    (x = calendar month index, so gaps count) is extended one month ahead and
-    clipped to [0, 1]. One month of history forecasts that month's score.
+    The forecast is the mean of the holder's whole score history, drawn towards its
+    cohort's mean as if that were ``prior_months`` further months. Scores swing from
+    month to month around a steady level, so this beats both the last score and a trend.
     """
-    recent = scores.select(
-        "user_id", "cohort", "txn_month", "behavioral_stress_score",
-        F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("txn_month").desc())).alias("_r"),
-    ).where(F.col("_r") <= window)
-    x = _month_index(F.col("txn_month")).cast("double")
     y = F.col("behavioral_stress_score")
-    fit = recent.groupBy("user_id").agg(
+    holders = scores.groupBy("user_id").agg(
         F.max_by("cohort", "txn_month").alias("cohort"),
         F.max("txn_month").alias("latest_month"),
         F.max_by(y, "txn_month").alias("latest_score"),
         F.count(y).alias("months_used"),
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_intercept(y, x).alias("_icpt"),
+        F.sum(y).alias("_sum"),
     )
-    nxt = _month_index(F.col("latest_month")).cast("double") + F.lit(1.0)
-    raw = F.when(F.col("_slope").isNotNull(), F.col("_icpt") + F.col("_slope") * nxt).otherwise(F.col("latest_score"))
-    forecast = round_half_up(F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw)), 4)
-    out = fit.withColumns(
+    cohorts = holders.groupBy(F.col("cohort").alias("_cohort")).agg((F.sum("_sum") / F.sum("months_used")).alias("_prior"))
+    joined = holders.join(cohorts, F.col("cohort").eqNullSafe(F.col("_cohort")))
+    expected = (F.coalesce("_sum", F.lit(0.0)) + prior_months * F.col("_prior")) / (F.col("months_used") + prior_months)
+    out = joined.withColumns(
         {
-            "forecast_month": F.add_months(F.col("latest_month"), 1),
-            "trend_per_month": round_half_up(F.coalesce(F.col("_slope"), F.lit(0.0)), 4),
-            "forecast_score": forecast,
+            "forecast_month": F.add_months("latest_month", 1),
+            "forecast_score": round_half_up(F.least(F.lit(1.0), F.greatest(F.lit(0.0), expected)), 4),
         }
     )
     return out.withColumn("forecast_band", stress_band("forecast_score", cfg.band_cuts)).select(
-        "user_id", "cohort", "latest_month", "latest_score", "months_used", "trend_per_month",
-        "forecast_month", "forecast_score", "forecast_band",
+        "user_id", "cohort", "latest_month", "latest_score", "months_used", "forecast_month", "forecast_score", "forecast_band"
     )
 
 
+def _peers(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Count, mean and squared deviations of log amounts per group."""
+    x = F.col("_log")
+    return rows.where(x.isNotNull()).groupBy(*[F.col(k).alias(f"{prefix}_{k}") for k in keys]).agg(
+        F.count(x).alias(f"{prefix}_n"), F.avg(x).alias(f"{prefix}_mean"), (F.var_pop(x) * F.count(x)).alias(f"{prefix}_dev")
+    )
+
+
+def _without_own(prefix: str) -> tuple[Column, Column, Column]:
+    """Count, mean and standard deviation of a row's peers, the row itself left out."""
+    n, mean, dev, x = (F.col(f"{prefix}_n"), F.col(f"{prefix}_mean"), F.col(f"{prefix}_dev"), F.col("_log"))
+    others = n - 1
+    rest = F.greatest(dev - (x - mean) * (x - mean) * F.try_divide(n, others), F.lit(0.0))
+    return others, F.try_divide(n * mean - x, others), F.sqrt(F.try_divide(rest, others - 1))
+
+
 def transaction_anomaly_scores(
-    staged: DataFrame, threshold: float = ANOMALY_THRESHOLD, min_history: int = MIN_HISTORY
+    staged: DataFrame, threshold: float = ANOMALY_THRESHOLD, min_peers: int = MIN_PEERS
 ) -> DataFrame:
-    """Per staged transaction: how far its amount lies from its holder's usual amounts in the category.
+    """Per staged transaction: how far its amount lies from comparable ones.
 
-    anomaly_score = |amount - mean| / sample stddev over the holder's
-    transactions of the same category and type (NULL with fewer than
-    ``min_history`` of them, or no spread). Non-positive amounts are always
-    flagged, as erroneous rows.
+    Amounts are compared on a logarithmic scale with the holder's other
+    transactions of the same category and type or, where these are fewer than
+    ``min_peers`` or all alike, with everyone's. The score is the distance from
+    their mean in standard deviations; the row itself is left out of both.
+    Non-positive amounts have no score and are always flagged, as erroneous rows.
     """
-    key = ["user_id", "category", "transaction_type"]
-    amt = F.col("amount")
-    stats = staged.where(amt.isNotNull()).groupBy(*key).agg(
-        F.count(amt).alias("peer_count"), F.avg(amt).alias("peer_mean"), F.stddev_samp(amt).alias("peer_stddev")
-    )
-    s, p = staged.alias("s"), stats.alias("p")
-    # Null-safe keys: a NULL category or type is its own group.
-    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"p.{k}")) for k in key]
-    j = s.join(p, cond[0] & cond[1] & cond[2], "left")
-    z = F.when(
-        (F.col("peer_count") >= min_history) & (F.col("peer_stddev") > 0) & F.col("s.amount").isNotNull(),
-        F.abs(F.col("s.amount") - F.col("peer_mean")) / F.col("peer_stddev"),
+    own, kind = ["user_id", "category", "transaction_type"], ["category", "transaction_type"]
+    rows = staged.withColumn("_log", F.when(F.col("amount") > 0, F.ln("amount")))
+    joined = rows
+    for prefix, keys in (("_own", own), ("_all", kind)):
+        # Null-safe keys: a NULL category or type is its own group.
+        match = [F.col(k).eqNullSafe(F.col(f"{prefix}_{k}")) for k in keys]
+        condition = match[0]
+        for more in match[1:]:
+            condition = condition & more
+        joined = joined.join(_peers(rows, keys, prefix), condition, "left")
+    (n, mean, spread), (all_n, all_mean, all_spread) = _without_own("_own"), _without_own("_all")
+    by_holder = (n >= min_peers) & (spread > 0)
+    score = F.abs(F.col("_log") - F.when(by_holder, mean).otherwise(all_mean)) / F.when(by_holder, spread).otherwise(
+        F.when((all_n >= min_peers) & (all_spread > 0), all_spread)
     )
-    flagged = (F.coalesce(z, F.lit(0.0)) >= F.lit(threshold)) | (F.col("s.amount") <= 0)
-    return j.select(
-        "s.transaction_id", "s.user_id", "s.transaction_date", "s.category", "s.transaction_type", "s.amount",
-        F.coalesce(F.col("peer_count"), F.lit(0)).alias("peer_count"),
-        round_half_up(F.col("peer_mean"), 2).alias("peer_mean"),
-        round_half_up(F.col("peer_stddev"), 2).alias("peer_stddev"),
-        round_half_up(z, 4).alias("anomaly_score"),
+    flagged = (score >= threshold) | (F.col("amount") <= 0)
+    return joined.select(
+        "transaction_id", "user_id", "transaction_date", "category", "transaction_type", "amount",
+        F.when(by_holder, F.lit("holder")).otherwise("everyone").alias("compared_with"),
+        F.when(by_holder, n).otherwise(all_n).cast("long").alias("peer_count"),
+        round_half_up(F.exp(F.when(by_holder, mean).otherwise(all_mean)), 2).alias("typical_amount"),
+        round_half_up(score, 4).alias("anomaly_score"),
         F.coalesce(flagged, F.lit(False)).alias("is_anomaly"),
     )

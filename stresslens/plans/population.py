@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stresslens import config as C
 from stresslens.functions.expressions import count_if, pct_r2, round_half_up, score_units, units_mean_r4, utc_midnight
-from stresslens.plans.marts import _pct_r2_sql
 from stresslens.plans.staging import CURATED_LEDGER_SQL
 from stresslens.session import checkpoint
 

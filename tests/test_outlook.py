@@ -1,61 +1,37 @@
-"""Forecast and anomaly scores against brute-force computations on made-up rows."""
+"""The early-warning views at their default settings."""
 
 import datetime as dt
-import math
-import statistics
+import random
 
-from stresslens.plans import outlook
-
-
-def _r4(x):
-    return math.floor(x * 10000 + 0.5) / 10000 if x >= 0 else -math.floor(-x * 10000 + 0.5) / 10000
+import pytest
+from pyspark.sql import functions as F
 
-
-def test_forecast_matches_least_squares(spark):
-    # Made-up scores: a rising holder with a gap month, a single-month holder and a long history.
-    rows = [("A", "c1", dt.date(2024, m, 1), s) for m, s in [(1, 0.1), (2, 0.2), (4, 0.45), (5, 0.5)]]
-    rows += [("B", "c2", dt.date(2024, 3, 1), 0.33)]
-    rows += [("C", "c1", dt.date(2023, m, 1), 0.9 - 0.05 * m) for m in range(1, 13)]
-    scores = spark.createDataFrame(rows, "user_id string, cohort string, txn_month date, behavioral_stress_score double")
-    got = {r.user_id: r for r in outlook.next_month_stress_forecast(scores).collect()}
-    for user in "ABC":
-        mine = sorted((r for r in rows if r[0] == user), key=lambda r: r[2])[-outlook.FORECAST_WINDOW:]
-        xs = [r[2].year * 12 + r[2].month - 1 for r in mine]
-        ys = [r[3] for r in mine]
-        if len(mine) == 1:
-            want = ys[0]
-        else:
-            mx, my = statistics.fmean(xs), statistics.fmean(ys)
-            slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
-            want = my + slope * (xs[-1] + 1 - mx)
-        want = _r4(min(1.0, max(0.0, want)))
-        g = got[user]
-        assert math.isclose(g.forecast_score, want, abs_tol=1e-4), user
-        assert g.months_used == len(mine)
-        last = mine[-1][2]
-        assert g.forecast_month == (dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1))
+from stresslens import jobs
+from stresslens.plans import outlook
 
 
-def test_anomaly_scores_brute_force(spark):
-    # Made-up ledger rows: steady groceries, one outlier, a zero amount, a NULL amount and NULL category.
-    rows = [(f"G{i}", "U1", dt.date(2024, 1, 1 + i), "groceries", "debit", 50.0 + i) for i in range(8)]
-    rows += [("OUT", "U1", dt.date(2024, 1, 20), "groceries", "debit", 900.0)]
-    rows += [("ZERO", "U1", dt.date(2024, 1, 21), "rent", "debit", 0.0)]
-    rows += [("NULLAMT", "U1", dt.date(2024, 1, 22), "groceries", "debit", None)]
-    rows += [(f"N{i}", "U2", dt.date(2024, 2, 1 + i), None, "debit", 10.0 * (i + 1)) for i in range(6)]
-    staged = spark.createDataFrame(
-        rows, "transaction_id string, user_id string, transaction_date date, category string, transaction_type string, amount double"
-    )
-    got = {r.transaction_id: r for r in outlook.transaction_anomaly_scores(staged, threshold=2.5).collect()}
-    assert set(got) == {r[0] for r in rows}
-    for tid, user, _, cat, typ, amount in rows:
-        peers = [r[5] for r in rows if r[1] == user and r[3] == cat and r[4] == typ and r[5] is not None]
-        g = got[tid]
-        assert g.peer_count == len(peers)
-        if amount is None or len(peers) < outlook.MIN_HISTORY or statistics.stdev(peers) == 0:
-            assert g.anomaly_score is None
-        else:
-            z = abs(amount - statistics.fmean(peers)) / statistics.stdev(peers)
-            assert math.isclose(g.anomaly_score, _r4(z), abs_tol=1e-4)
-    assert got["OUT"].is_anomaly and got["ZERO"].is_anomaly
-    assert not any(got[f"G{i}"].is_anomaly for i in range(8))
+def test_forecast_beats_last_score_and_own_mean_on_held_out_months(spark, sf001):
+    y = "behavioral_stress_score"
+    scores = jobs.stress_scores(spark, sf001)
+    last = scores.groupBy("user_id").agg(F.max("txn_month").alias("last"))
+    scores = scores.join(last, "user_id").persist()
+    past, held_out = scores.where("txn_month < last"), scores.where("txn_month = last").select("user_id", F.col(y).alias("true"))
+    means = past.groupBy("user_id").agg(F.avg(y).alias("mean"))
+    found = outlook.next_month_stress_forecast(past).join(held_out, "user_id").join(means, "user_id")
+    error = found.agg(*[F.avg(F.abs(F.col(c) - F.col("true"))) for c in ("forecast_score", "latest_score", "mean")]).first()
+    assert error[0] < error[1] and error[0] < error[2]
+
+
+def test_anomalies_are_found_with_many_and_with_few_peers(spark):
+    # Made-up ledger: one holder with a long history, thirty with two purchases each.
+    draw = random.Random(1)
+    rows = [(f"M{i}", "U0", "groceries", 50 * draw.uniform(0.7, 1.4)) for i in range(12)]
+    rows += [(f"F{i}", f"U{1 + i // 2}", "groceries", 50 * draw.uniform(0.7, 1.4)) for i in range(60)]
+    odd = [("BIG", "U0", "groceries", 52_000.0), ("FEW", "U3", "groceries", 48_000.0), ("ZERO", "U3", "groceries", 0.0)]
+    rows = [(t, u, dt.date(2024, 1, 1), c, "debit", a) for t, u, c, a in [*rows, *odd, ("NONE", "U0", "groceries", None), ("KIND", "U0", None, 5.0)]]
+    staged = spark.createDataFrame(rows, "transaction_id string, user_id string, transaction_date date, category string, transaction_type string, amount double")
+    got = {r.transaction_id: r for r in outlook.transaction_anomaly_scores(staged).collect()}
+    assert len(got) == len(rows)
+    assert {t for t, r in got.items() if r.is_anomaly} == {"BIG", "FEW", "ZERO"}
+    assert got["BIG"].compared_with == "holder" and got["FEW"].compared_with == "everyone"
+    assert got["BIG"].typical_amount == pytest.approx(50, rel=0.2) and got["NONE"].anomaly_score is None
