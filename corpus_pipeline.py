@@ -11,7 +11,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stresslens.llm.line_dedup import drop_common_lines
 from stresslens.llm.near_duplicates import near_duplicates
