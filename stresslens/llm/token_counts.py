@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from stresslens.session import checkpoint
 
 PRE_TOKEN = re.compile(r" +[^ \n]*|\n[^ \n]*")
-COMMON, COMMON_LENGTH = 200_000, 40  # entries of the shared table, and the longest pre-token in it
+COMMON, COMMON_LENGTH = 400_000, 40  # most entries of the shared table, and the longest pre-token in it
 HELD = 300_000  # distinct pre-tokens that a task holds before it passes their counts on
 
 
@@ -64,33 +64,51 @@ def _vocabulary(docs: DataFrame, model_path: str) -> DataFrame:
     return checkpoint(counted.mapInPandas(encode, "token string, n long, pieces long"))
 
 
+def _common(vocabulary: DataFrame) -> dict[str, int]:
+    """The pieces of the commonest pre-tokens, ``COMMON`` at most; only these reach the driver."""
+    level = F.floor(F.log2("n") * 8)  # steps of 9 percent, of which there are a few hundred at most
+    short = vocabulary.where(F.length("token") <= COMMON_LENGTH).withColumn("level", level)
+    least, total = None, 0
+    for row in short.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > COMMON:
+            break
+        least = row["level"]
+    if least is None:
+        return {}
+    found = short.where(F.col("level") >= least).select("token", "pieces").toPandas()
+    return dict(zip(found["token"], found["pieces"].tolist()))
+
+
 def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_tokens) per document; ``model_path`` is a model file that every executor can read."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     vocabulary = _vocabulary(rows, model_path)
-    common = vocabulary.where(F.length("token") <= COMMON_LENGTH).orderBy(F.desc("n"), "token").limit(COMMON).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(common["token"], common["pieces"].tolist())))
+    shared = docs.sparkSession.sparkContext.broadcast(_common(vocabulary))
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for batch in batches:
             for first in range(0, len(batch), 500):
-                part, rows, tokens, counts, sizes = batch.iloc[first : first + 500], [], [], [], []
-                for row, text in enumerate(part["text"]):
+                part, rows, ids, tokens, counts, sizes = batch.iloc[first : first + 500], [], [], [], [], []
+                for row, id, text in zip(part["row"].tolist(), part["id"].tolist(), part["text"]):
                     found = pre_tokens(text)
                     rare = Counter(t for t in found if t not in known)
                     # The sum over common ones stands under a key that no pre-token has and no other row shares.
-                    tokens += [f"={part['row'].iat[row]}", *rare]
+                    tokens += [f"={row}", *rare]
                     counts += [sum([known[t] for t in found if t in known]), *rare.values()]
                     sizes += [len((text or "").encode("utf-8", "replace")), *[0] * len(rare)]
                     rows += [row] * (1 + len(rare))
-                yield part[["row", "id"]].iloc[rows].assign(token=tokens, n=counts, n_bytes=sizes)
+                    ids += [id, *[None] * len(rare)]
+                yield pd.DataFrame({"row": rows, "id": pd.Series(ids, dtype=object), "token": tokens, "n": counts, "n_bytes": sizes})
 
     kind = rows.schema["id"].dataType.simpleString()
     held = rows.withColumn("row", F.monotonically_increasing_id()).select("row", "id", "text")
     held = held.mapInPandas(frequencies, f"row long, id {kind}, token string, n long, n_bytes long")
-    counted = held.join(vocabulary.select("token", "pieces"), "token", "left").groupBy("row", "id")
-    sums = counted.agg(F.sum("n_bytes").alias("n_bytes"), F.sum(F.col("n") * F.coalesce("pieces", F.lit(1))).alias("n_tokens"))
+    counted = held.join(vocabulary.select("token", "pieces"), "token", "left").groupBy("row")
+    sums = counted.agg(
+        F.max("id").alias("id"), F.sum("n_bytes").alias("n_bytes"), F.sum(F.col("n") * F.coalesce("pieces", F.lit(1))).alias("n_tokens")
+    )
     return sums.select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
 
 
