@@ -18,7 +18,7 @@ so a repeated run gives the same samples.
 
 Pieces never run over the start of a run of spaces or over a line break, so lattices
 are built once for every distinct stretch between them, many stretches at a time.
-Stretches longer than ``LONGEST`` characters are cut there. Characters outside the
+Stretches may have any length, as in scripts without spaces. Characters outside the
 vocabulary become byte pieces.
 
 Edge cases: a null or empty text has one segmentation, of no pieces; a text with fewer
@@ -40,10 +40,10 @@ from pyspark.sql import functions as F
 from stresslens.llm.token_counts import pre_tokens
 
 SAMPLES = 2
-LONGEST = 32  # characters of a stretch
 WIDEST = 16  # characters of a piece
 FLATTEN = 200  # added to a piece's rank: the larger, the less the commonest pieces stand out
 DOCS = 1000  # documents sampled together
+RESCALE = 32  # characters after which path weights are scaled anew
 
 _RANDOM = np.random.default_rng(11).integers(1, 1 << 63, WIDEST, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -118,19 +118,21 @@ class Lattices:
         behind = np.ones(len(signs) + WIDEST)
         order = np.argsort(self.left, kind="stable")
         bounds = np.searchsorted(self.left[order], np.arange(1, self.left.max(initial=0) + 2))
-        for low, high in zip(bounds, bounds[1:]):
+        for left, (low, high) in enumerate(zip(bounds, bounds[1:]), 1):
             nodes = order[low:high]
             paths = self.share[nodes] * behind[nodes[:, None] + np.arange(1, WIDEST + 1)]
             behind[nodes] = paths.sum(axis=1)
             self.share[nodes] = paths / behind[nodes, None]
+            if left % RESCALE == 0:  # only ratios count, and the weights of long stretches would underflow
+                behind[nodes[:, None] + np.arange(WIDEST)] /= behind[nodes, None]
 
     def walk(self, place: np.ndarray, node: np.ndarray, barred: np.ndarray, seed: np.ndarray, turn: int) -> dict[str, np.ndarray]:
         """Draw a path from each node to its stretch's end; ``barred`` has a bit per length not allowed at the first."""
         steps = []
         while len(place):
             share = self.share[node]
-            if barred.any():
-                share[(barred[:, None] >> np.arange(WIDEST)) & 1 == 1] = 0
+            some = np.flatnonzero(barred)
+            share[some] *= (barred[some, None] >> np.arange(WIDEST)) & 1 == 0
             reached = np.cumsum(share, axis=1)
             drawn = (_noise(seed, self.left[node], turn) * reached[:, -1]).astype(np.float32)
             taken = (reached > np.minimum(drawn, np.nextafter(reached[:, -1], np.float32(0)))[:, None]).argmax(axis=1)
@@ -142,7 +144,8 @@ class Lattices:
             on = self.left[node] > 0
             place, node, seed, barred = place[on], node[on], seed[on], np.zeros(on.sum(), np.int64)
         columns = [np.concatenate(x) for x in zip(*steps)]
-        columns.append(columns[0] * (LONGEST + 1) + LONGEST - self.left[columns[1]])  # the order along the text
+        longest = self.left.max()
+        columns.append(columns[0] * (longest + 1) + longest - self.left[columns[1]])  # the order along the text
         order = np.argsort(columns[-1], kind="stable")
         return dict(zip(("place", "node", "barred", "piece", "log", "rest", "key"), [x[order] for x in columns]))
 
@@ -151,9 +154,6 @@ def sample_texts(texts: list[str | None], seeds: np.ndarray, samples: int, vocab
     """(row, sample, ids, log_probability, inclusion) of each text's samples, the first sample first."""
     numbers: dict[str, int] = {}
     stretches = [pre_tokens(text) for text in texts]
-    for i, row in enumerate(stretches):
-        if max(map(len, row), default=0) > LONGEST:
-            stretches[i] = [t[i : i + LONGEST] for t in row for i in range(0, len(t), LONGEST)]
     which = np.array([numbers.setdefault(s, len(numbers)) for row in stretches for s in row], np.int64)
     sizes = np.array([len(row) for row in stretches], np.int64)
     ends, out = np.cumsum(sizes), [(row, 1, b"", 0.0, 1.0) for row in np.flatnonzero(sizes == 0).tolist()]
@@ -192,9 +192,13 @@ def _sample(lattices: Lattices, which: np.ndarray, sizes: np.ndarray, ends: np.n
         bound = chosen["bound"].to_numpy()[index]
         noise = mass - np.log(np.exp(mass - bound) - np.log(_noise(place_seed[path["place"]], lattices.left[path["node"]], turn, 7)))
         others = np.flatnonzero(path["rest"] > 0)
+        others = others[np.lexsort((-noise[others], index[others]))]
+        # No row draws from more regions than it has samples left, and one more gives the limit.
+        others = others[np.arange(len(others)) - np.searchsorted(index[others], index[others]) <= samples - turn]
         regions.append(pd.DataFrame({
-            "row": row[index], "bound": noise, "before": before, **{c: path[c] for c in ("place", "node", "barred", "key")}, "turn": turn,
-        }).iloc[others])
+            "row": row[index[others]], "bound": noise[others], "before": before[others],
+            **{c: path[c][others] for c in ("place", "node", "barred", "key")}, "turn": turn,
+        }))
         sources[turn] = {}
         log = (before + path["log"])[begin + length - 1]
         for i, (r, source, key) in enumerate(zip(row.tolist(), chosen["turn"].tolist(), chosen["key"].tolist())):
