@@ -1,8 +1,10 @@
 """Toxicity of documents, judged by their nearest labelled examples.
 
-1. *Terms.* Words whose presence goes with the label, by a chi-squared test (with Yates's
-   correction) over a bounded sample of labelled documents.
-2. *Index.* The examples' TF-IDF vectors over these terms lie in an inverted index,
+1. *Terms.* Words whose presence goes with the label, over a bounded sample of labelled
+   documents. Chernoff's bound on the chance of such a split holds for rare words too,
+   so a word needs no least frequency.
+2. *Index.* The examples' TF-IDF vectors over these terms, with document frequencies
+   over all documents, lie in an inverted index,
    cut into blocks of examples that share a leading term. Each block knows the largest
    weight of every term in it.
 3. *Search.* A document's words bound the cosine that any example of a block can
@@ -26,15 +28,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stresslens.llm.quality import fold, with_prediction
 from stresslens.session import checkpoint
 
 EXAMPLES = 5000
-TERMS = 2000
-LEAST_CHI2, LEAST_SHARE = 15.0, 0.002  # a term's test value, and the share of examples that hold it
+LEAST_EVIDENCE = 9.15  # a word without regard to the label reaches it by a chance of exp(-9.15) at most, about 1 in 10,000
 NEIGHBOURS = 15
 BLOCK = 64
 OVERALL_VOTE = 0.3
@@ -105,6 +106,22 @@ class ExampleIndex:
         return float(vote), self.ids[near].tolist()
 
 
+def document_frequencies(docs: DataFrame, text_col: str, terms: set[str]) -> DataFrame:
+    """(term, n, docs): how many of all documents hold each term, and how many there are."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: Counter[str] = Counter()
+        for batch in batches:
+            held[""] += len(batch)
+            for text in batch["text"]:
+                held.update(terms.intersection(words(text)))
+        yield pd.DataFrame({"term": list(held), "n": list(held.values())}).astype({"term": "str", "n": "int64"})
+
+    held = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    held = checkpoint(held)  # a row a term, and one for all documents
+    return held.where("term <> ''").crossJoin(F.broadcast(held.where("term = ''").select(F.col("n").alias("docs"))))
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", examples: int = EXAMPLES) -> ExampleIndex:
     """Index at most ``examples`` labelled documents, picked by a hash of their id."""
     usable = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).cast("long").alias("example"), F.col(label_col).cast("int").alias("label"))
@@ -120,13 +137,15 @@ def fit_examples(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str
     postings = checkpoint(texts.mapInPandas(count, "example long, label int, term string, count long"))
     rows, toxic = postings.select("example", "label").distinct().agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     rows, toxic = max(rows, 1), min(toxic, rows)
-    found = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits")).where((F.col("n") >= max(3, LEAST_SHARE * rows)) & (F.col("term") != ""))
-    expected = F.col("n") * toxic / rows
-    spread = F.lit(float(toxic * (rows - toxic)) / rows / rows) * F.col("n") * (rows - F.col("n")) / rows
-    found = found.withColumn("chi2", F.try_divide((F.abs(F.col("hits") - expected) - 0.5) ** 2, spread)).where(F.col("chi2") >= LEAST_CHI2)
-    terms = found.orderBy(F.desc("chi2"), "term").limit(TERMS).select("term", F.log(1 + F.lit(rows) / F.col("n")).alias("idf"))
-    terms = checkpoint(terms)  # TERMS rows at most, so it may be broadcast
-    return ExampleIndex(postings.join(F.broadcast(terms.select("term")), "term").toPandas(), terms.orderBy("term").toPandas(), toxic / rows)
+    found = postings.where("term <> ''").groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits"))
+
+    def part(held: Column, labelled: int) -> Column:
+        return F.when(held > 0, held * F.log(F.try_divide(held * rows, F.col("n") * labelled))).otherwise(0.0)
+
+    evidence = part(F.col("hits"), toxic) + part(F.col("n") - F.col("hits"), rows - toxic)
+    picked = {r["term"] for r in found.where(evidence >= LEAST_EVIDENCE).select("term").collect()}  # from the bounded sample
+    terms = document_frequencies(docs, text_col, picked)
+    return ExampleIndex(postings.join(F.broadcast(terms.select("term")), "term").toPandas(), terms.select("term", F.log(1 + F.col("docs") / F.col("n")).alias("idf")).orderBy("term").toPandas(), toxic / rows)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
