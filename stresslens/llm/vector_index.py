@@ -15,14 +15,16 @@ Vectors are indexed by direction and length: a further component makes all equal
 long, after which the nearest vector is the one of largest inner product.
 
 Edge cases: vectors that are null, empty, zero or hold a null or non-finite component
-take no part, nor do those of a length other than the commonest; equal scores go to
-the smaller id; a query never finds its own id. An empty table gives no rows.
+take no part; vectors with different numbers of components are never compared, and each
+number has an index of its own; equal scores go to the smaller id; a query never finds
+its own id. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -100,12 +102,17 @@ def nearest_by_index(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     """
     spark = vectors.sparkSession
     sizes = vectors.groupBy(F.size("vector").alias("n")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.aggregate("vector", F.lit(0.0), lambda t, x: t + x * x)).alias("square")
-    ).orderBy(F.desc("rows"), "n").first()
-    if sizes is None:
+        F.max(F.aggregate("vector", F.lit(0.0), lambda t, x: t + x * x)).alias("square")
+    ).orderBy("n").collect()
+    if not sizes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    longest = float(np.sqrt(sizes["square"]))
-    vectors, queries = vectors.where(F.size("vector") == sizes["n"]), queries.where(F.size("vector") == sizes["n"])
+    found = [_nearest_of_one_size(*(t.where(F.size("vector") == s["n"]) for t in (vectors, queries)), float(np.sqrt(s["square"])), k) for s in sizes]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _nearest_of_one_size(vectors: DataFrame, queries: DataFrame, longest: float, k: int) -> DataFrame:
+    """The search among vectors with equally many components, the longest of them ``longest`` long."""
+    spark = vectors.sparkSession
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(_lifted(np.stack(sample), longest), LIST_VECTORS)))
 

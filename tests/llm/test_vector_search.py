@@ -56,3 +56,11 @@ def test_index_recall(spark, rows):
     assert found.keys() == want.keys()
     assert np.mean([len(set(found[q]) & set(want[q])) / 10 for q in want]) >= 0.9
     assert vector_index.nearest_by_index(vectors.limit(0), vectors.limit(0), 10).count() == 0
+
+
+def test_every_vector_size_is_searched(spark, rows):
+    short = [(i, [float(i - 1000), 1.0], 7) for i in range(1000, 1004)] + [(2000, [1.0, 2.0, 3.0], 7)]
+    vectors = table(spark, rows[:100] + short)
+    found = lists(vector_index.nearest_by_index(vectors, vectors.where("id in (0, 1001, 2000)"), 3))
+    assert found.keys() == {0, 1001} and max(found[0]) < 100
+    assert found[1001] == [1003, 1002, 1000]
