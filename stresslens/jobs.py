@@ -14,8 +14,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stresslens.plans import analytics, curation, incremental, outlook, population, quality, refresh, reports
+from stresslens.plans import analytics, curation, erasure, incremental, nightly, outlook, population, published, quality, refresh, reports
 from stresslens.plans.chain import ScoringChain
+from stresslens.plans.marts import PROFILE_COLUMNS
 from stresslens.session import apply_recommended_conf, checkpoint, run_folder
 from stresslens.sources import sinks
 from stresslens.sources.ledger import read_ledger, read_named, table_path
@@ -278,6 +279,38 @@ def as_of_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.as_of_risk_profile(_txns(spark, tables_dir), _holders(spark, tables_dir), CUTOFF)
 
 
+def incremental_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk profiles after the stored tables took in all deliveries and holder changes since the cutoff."""
+    pipe = load_chain(spark, tables_dir)
+    changes = read_named(spark, tables_dir, "holder_changes")
+    state = nightly.incremental_daily_refresh(spark, pipe.txns, pipe.holders, changes, CUTOFF, run_folder(spark, "nightly"))
+    return state.read("profiles").select(*PROFILE_COLUMNS)
+
+
+def erase_deleted_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase deleted holders from stored copies of all tables; returns what was removed from each."""
+    pipe = load_scored_chain(spark, tables_dir)
+    tables = (pipe.txns, pipe.holders, read_named(spark, tables_dir, "holder_changes"), pipe.scores, pipe.user_risk_profile())
+    folder = run_folder(spark, "erasure")
+    group = erasure.stored_for_erasure(spark, folder)
+    erasure.store_tables(group, dict(zip(erasure.TABLES, tables)))
+    return erasure.erase_holders(spark, group, os.path.join(folder, "exports"))
+
+
+# ---- published scores --------------------------------------------------------------------
+
+def published_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every month's score as its own month-end run published it, beside today's score."""
+    pipe = load_chain(spark, tables_dir)
+    return published.published_score_history(published.published_scores(pipe.txns, pipe.holders), pipe.scores)
+
+
+def early_warning_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of published stress bands one to three months ahead."""
+    pipe = load_chain(spark, tables_dir)
+    return published.early_warning_backtest(published.published_scores(pipe.txns, pipe.holders), published.stress_outcomes(pipe.staged))
+
+
 # ---- analytics ---------------------------------------------------------------------------
 
 def weekly_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
