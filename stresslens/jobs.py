@@ -2,9 +2,11 @@
 
 Every job reads the Parquet tables it needs from ``tables_dir`` (files named
 ``<table>.parquet``) under their declared schemas and returns a DataFrame.
-Jobs with side effects (snapshots, exports, curated tables, merges) write
-under a fresh run folder beside the session's checkpoints (see
-``stresslens.session.run_folder``) and return what they wrote, read back.
+Snapshots, exports and reports replace those of the job's last run for the same
+tables (see ``stresslens.session.output_folder``). Jobs that build stored tables
+start in a fresh folder beside the session's checkpoints. Most jobs set the SQL
+settings they rely on for the whole session, UTC as its time zone included
+(``stresslens.session.apply_recommended_conf``).
 The library functions they call take explicit paths for production use.
 """
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stresslens.plans import analytics, curation, erasure, incremental, nightly, outlook, population, published, quality, refresh, reports
 from stresslens.plans.chain import ScoringChain
 from stresslens.plans.marts import PROFILE_COLUMNS
-from stresslens.session import apply_recommended_conf, checkpoint, run_folder
+from stresslens.session import apply_recommended_conf, checkpoint, output_folder, run_folder
 from stresslens.sources import sinks
 from stresslens.sources.ledger import read_ledger, read_named, table_path
 
@@ -97,14 +99,14 @@ def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot the three marts and report their row counts."""
     pipe = load_scored_chain(spark, tables_dir)
     marts = dict(zip(refresh.MART_NAMES, (pipe.cohort_health(), pipe.user_risk_profile(), pipe.kpi_summary())))
-    return sinks.materialize_marts(spark, marts, run_folder(spark, "marts"))
+    return sinks.materialize_marts(spark, marts, output_folder(spark, "marts", tables_dir))
 
 
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the KPI row, cohort health and the top-500 profiles as JSON records."""
     pipe = load_scored_chain(spark, tables_dir)
     exports = refresh.export_frames(pipe.kpi_summary(), pipe.cohort_health(), pipe.user_risk_profile())
-    return sinks.export_json(spark, exports, run_folder(spark, "exports"))
+    return sinks.export_json(spark, exports, output_folder(spark, "exports", tables_dir))
 
 
 def export_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,18 +134,18 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every source and output quality check with observed, expected and pass/fail."""
     pipe = load_scored_chain(spark, tables_dir)
-    return quality.quality_report(spark, pipe.txns, pipe.holders, pipe.user_risk_profile(), pipe.cohort_health(), run_folder(spark, "quality"))
+    return quality.quality_report(spark, pipe.txns, pipe.holders, pipe.user_risk_profile(), pipe.cohort_health(), output_folder(spark, "quality", tables_dir))
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate, score, snapshot, check and export; returns the run report."""
-    return refresh.daily_refresh(spark, _txns(spark, tables_dir), _holders(spark, tables_dir), run_folder(spark, "refresh"))
+    return refresh.daily_refresh(spark, _txns(spark, tables_dir), _holders(spark, tables_dir), output_folder(spark, "refresh", tables_dir))
 
 
 def dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the six dashboard datasets; returns (dataset, row_count)."""
     return refresh.dashboard_datasets(
-        spark, _txns(spark, tables_dir), _holders(spark, tables_dir), run_folder(spark, "dashboard")
+        spark, _txns(spark, tables_dir), _holders(spark, tables_dir), output_folder(spark, "dashboard", tables_dir)
     )
 
 

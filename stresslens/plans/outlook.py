@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stresslens import config as C
-from stresslens.functions.expressions import round_half_up
+from stresslens.functions.expressions import exact_stddev, round_half_up
 from stresslens.plans.scoring import stress_band
 
 PRIOR_MONTHS = 6.0  # weight of the cohort's mean score, in months of a holder's own history
 ANOMALY_THRESHOLD = 5.0  # a score at or above this flags a transaction
 MIN_PEERS = 8  # with fewer other transactions of its own, a holder is compared with everyone
+LOG_UNITS = 1e6  # log amounts are counted in millionths
 
 
 def next_month_stress_forecast(
@@ -49,19 +50,19 @@ def next_month_stress_forecast(
 
 
 def _peers(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Count, mean and squared deviations of log amounts per group."""
+    """Count, sum and sum of squares of log amounts per group, as whole numbers, so that equal amounts have no spread at all."""
     x = F.col("_log")
+    square = x.cast("decimal(38,0)") * x
     return rows.where(x.isNotNull()).groupBy(*[F.col(k).alias(f"{prefix}_{k}") for k in keys]).agg(
-        F.count(x).alias(f"{prefix}_n"), F.avg(x).alias(f"{prefix}_mean"), (F.var_pop(x) * F.count(x)).alias(f"{prefix}_dev")
+        F.count(x).alias(f"{prefix}_n"), F.sum(x).alias(f"{prefix}_sum"), F.sum(square.cast("decimal(38,0)")).alias(f"{prefix}_squares")
     )
 
 
 def _without_own(prefix: str) -> tuple[Column, Column, Column]:
     """Count, mean and standard deviation of a row's peers, the row itself left out."""
-    n, mean, dev, x = (F.col(f"{prefix}_n"), F.col(f"{prefix}_mean"), F.col(f"{prefix}_dev"), F.col("_log"))
-    others = n - 1
-    rest = F.greatest(dev - (x - mean) * (x - mean) * F.try_divide(n, others), F.lit(0.0))
-    return others, F.try_divide(n * mean - x, others), F.sqrt(F.try_divide(rest, others - 1))
+    others, total, x = F.col(f"{prefix}_n") - 1, F.col(f"{prefix}_sum") - F.col("_log"), F.col("_log").cast("decimal(38,0)")
+    spread = exact_stddev(others, total, F.col(f"{prefix}_squares") - (x * x).cast("decimal(38,0)"))
+    return others, F.try_divide(total / LOG_UNITS, others), spread / LOG_UNITS
 
 
 def transaction_anomaly_scores(
@@ -76,7 +77,7 @@ def transaction_anomaly_scores(
     Non-positive amounts have no score and are always flagged, as erroneous rows.
     """
     own, kind = ["user_id", "category", "transaction_type"], ["category", "transaction_type"]
-    rows = staged.withColumn("_log", F.when(F.col("amount") > 0, F.ln("amount")))
+    rows = staged.withColumn("_log", F.when(F.col("amount") > 0, F.round(F.ln("amount") * LOG_UNITS).cast("long")))
     joined = rows
     for prefix, keys in (("_own", own), ("_all", kind)):
         # Null-safe keys: a NULL category or type is its own group.
@@ -87,7 +88,7 @@ def transaction_anomaly_scores(
         joined = joined.join(_peers(rows, keys, prefix), condition, "left")
     (n, mean, spread), (all_n, all_mean, all_spread) = _without_own("_own"), _without_own("_all")
     by_holder = (n >= min_peers) & (spread > 0)
-    score = F.abs(F.col("_log") - F.when(by_holder, mean).otherwise(all_mean)) / F.when(by_holder, spread).otherwise(
+    score = F.abs(F.col("_log") / LOG_UNITS - F.when(by_holder, mean).otherwise(all_mean)) / F.when(by_holder, spread).otherwise(
         F.when((all_n >= min_peers) & (all_spread > 0), all_spread)
     )
     flagged = (score >= threshold) | (F.col("amount") <= 0)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stresslens import config as C
 from stresslens.functions.expressions import count_if, pct_r2, round_half_up, score_units, units_mean_r4, utc_midnight
-from stresslens.plans.staging import CURATED_LEDGER_SQL
 from stresslens.session import checkpoint
 
 # ---- percentile rank within the cohort -------------------------------------------------------
@@ -170,12 +169,3 @@ def stratified_user_sample(holders: DataFrame, fraction: float = 0.05, seed: int
     """
     u = (F.xxhash64(F.lit(seed), F.col("user_id")).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
     return holders.where(u < F.lit(fraction))
-
-
-# ---- DuckDB references ---------------------------------------------------------------------------
-
-
-MERCHANT_COUNTS_EXACT_SQL = f"""
-WITH c AS ({CURATED_LEDGER_SQL})
-SELECT merchant_name, count(*) AS n FROM c WHERE merchant_name IS NOT NULL GROUP BY merchant_name
-"""

@@ -50,6 +50,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def output_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a job keeps its outputs for one folder of tables; every run replaces those of the run before."""
+    import zlib
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/stresslens-outputs/{job}-{zlib.crc32(tables_dir.encode()):08x}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a job, beside the session's checkpoints."""
     import uuid

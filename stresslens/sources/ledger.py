@@ -1,14 +1,17 @@
 """Readers for the ledger tables.
 
 Every table is read under its declared schema. For self-describing formats
-(Parquet, ORC) the file's own schema is compared with the declared one first,
-so a renamed, missing or retyped column fails the read instead of silently
-turning into NULLs.
+(Parquet, ORC) every file's own schema is compared with the declared one first,
+so a renamed, missing or retyped column in any file of a folder fails the read
+instead of silently turning into NULLs. Executors read the footers, several
+files at a time; no data is scanned for it.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,6 +19,7 @@ from pyspark.sql import types as T
 from stresslens import schemas
 
 SELF_DESCRIBING = {"parquet", "orc"}
+FOOTERS_AT_ONCE = 16
 
 
 class SchemaMismatchError(ValueError):
@@ -37,13 +41,22 @@ def _check_schema(found: T.StructType, declared: T.StructType, path: str) -> Non
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, files: Iterable[str], schema: T.StructType, fmt: str = "parquet", **options) -> None:
+    """Raise ``SchemaMismatchError`` if any of the files has other columns than ``schema`` declares."""
+
+    def check(path: str) -> None:
+        _check_schema(spark.read.format(fmt).options(**options).load(path).schema, schema, path)
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, files))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options) -> DataFrame:
     """Read one table under ``schema``; fail when the stored columns differ."""
     fmt = fmt.lower()
     names = [f.name for f in schema.fields]
     if fmt in SELF_DESCRIBING:
-        # Schema-only look at the footers; no data is scanned here.
-        _check_schema(spark.read.format(fmt).options(**options).load(path).schema, schema, path)
+        check_files(spark, spark.read.format(fmt).options(**options).schema(schema).load(path).inputFiles(), schema, fmt, **options)
     elif fmt == "csv":
         options = {"header": "true", "mode": "FAILFAST", **options}
         header = spark.read.format(fmt).options(**options).load(path).columns
