@@ -20,6 +20,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from stresslens.session import checkpoint
 CAPACITY = 2048
 END_ID = 1
 GROUP_PIECES = 10_000
-KNOWN_WORDS = 300_000
+KNOWN_WORDS, KEPT_WORDS = 600_000, 200_000  # words that a tokenizer holds, and that it keeps when it is full
 
 
 class WordTokenizer:
@@ -89,7 +90,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
-            self.known = {b"": b""}
+            # The first ones met are the commonest, by and large.
+            self.known = dict(islice(self.known.items(), KEPT_WORDS))
         lower = [(t or "").encode("utf-8", "replace").lower() for t in texts]
         plain = [self.MARK.encode() not in t and not any(s in t for s in self.special) for t in lower]
         words = [t.split() if ok else [] for t, ok in zip(lower, plain)]
