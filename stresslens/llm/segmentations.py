@@ -17,9 +17,13 @@ Random numbers depend on the document's id, the place in the text and the round
 so a repeated run gives the same samples.
 
 Pieces never run over the start of a run of spaces or over a line break, so lattices
-are built once for every distinct stretch between them, many stretches at a time.
-Stretches may have any length, as in scripts without spaces. Characters outside the
-vocabulary become byte pieces.
+are built for distinct stretches between them, many at a time, and kept for the texts
+that follow. Characters outside the vocabulary become byte pieces.
+
+Memory is bounded by characters, not by documents: texts are sampled together up to
+``SIGNS`` characters, and lattices are kept up to ``NODES`` characters, at about 110 bytes
+each. A longer text is sampled by itself and a longer stretch, as in scripts without
+spaces, has a lattice of its own length, so that no text is ever cut.
 
 Edge cases: a null or empty text has one segmentation, of no pieces; a text with fewer
 segmentations than ``samples`` returns all of them, with inclusion 1. Rows that share
@@ -42,7 +46,8 @@ from stresslens.llm.token_counts import pre_tokens
 SAMPLES = 2
 WIDEST = 16  # characters of a piece
 FLATTEN = 200  # added to a piece's rank: the larger, the less the commonest pieces stand out
-DOCS = 1000  # documents sampled together
+SIGNS = 1_000_000  # characters sampled together
+NODES = 1_500_000  # characters whose lattices are kept
 RESCALE = 32  # characters after which path weights are scaled anew
 
 _RANDOM = np.random.default_rng(11).integers(1, 1 << 63, WIDEST, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,88 +93,127 @@ class Vocabulary:
 
 
 class Lattices:
-    """The lattices of several stretches of text, their nodes in a row.
+    """The lattices of distinct stretches of text, their nodes in a row.
 
     ``share[node, n - 1]`` is the weight of all paths that take the piece of ``n``
     characters at a node, as a share of all paths from there; ``piece`` is its id, or
-    minus a character outside the vocabulary.
+    minus a character outside the vocabulary. ``left`` counts the characters up to the end.
     """
 
-    def __init__(self, stretches: list[str], vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self._clear(NODES)
+
+    def _clear(self, nodes: int) -> None:
+        self.start, self.used, self.longest = {}, 0, 0
+        self.left = np.zeros(nodes, np.int32)
+        self.piece, self.share = np.zeros((nodes, WIDEST), np.int32), np.zeros((nodes, WIDEST), np.float32)
+
+    def nodes(self, stretches: list[str]) -> np.ndarray:
+        """The first node of each stretch; lattices that are missing are built, and old ones go when room is short."""
+        new = [x for x in dict.fromkeys(stretches) if x not in self.start]
+        if self.used + sum(map(len, new)) + len(new) > len(self.left):
+            new = list(dict.fromkeys(stretches))
+            self.left = self.piece = self.share = None  # free before the new ones are made
+            self._clear(max(NODES, sum(map(len, new)) + len(new)))
+        if new:
+            self._build(new)
+        return np.fromiter(map(self.start.__getitem__, stretches), np.int64, len(stretches))
+
+    def _build(self, stretches: list[str]) -> None:
         lengths = np.fromiter(map(len, stretches), np.int64, len(stretches)) + 1
         signs = np.frombuffer("".join([s + "\n" for s in stretches]).replace(" ", "▁").encode("utf-32-le", "replace"), np.uint32)
-        ends = np.cumsum(lengths) - 1
-        self.start = ends - lengths + 1
-        self.left = np.repeat(ends, lengths) - np.arange(len(signs))  # characters up to the end
-        self.piece = np.zeros((len(signs), WIDEST), np.int32)
-        self.share = np.zeros((len(signs), WIDEST), np.float32)
+        ends, own = np.cumsum(lengths) - 1, slice(self.used, self.used + len(signs))
+        self.start.update(zip(stretches, (ends - lengths + 1 + self.used).tolist()))
+        left, piece, share = self.left[own], self.piece[own], self.share[own]
+        left[:] = np.repeat(ends, lengths) - np.arange(len(signs))
+        self.used, self.longest = self.used + len(signs), max(self.longest, int(left.max()))
         at, keys = np.arange(len(signs)), np.zeros(len(signs), np.uint64)
         for length in range(1, WIDEST + 1):
-            inside = self.left[at] >= length
+            inside = left[at] >= length
             at, keys = at[inside], keys[inside] + signs[at[inside] + length - 1] * _RANDOM[length - 1]
-            if length in vocabulary.pieces:
-                known, ids, weights = vocabulary.pieces[length]
+            if length in self.vocabulary.pieces:
+                known, ids, weights = self.vocabulary.pieces[length]
                 found = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 hit = known[found] == keys
-                self.piece[at[hit], length - 1], self.share[at[hit], length - 1] = ids[found[hit]], weights[found[hit]]
-        other = np.flatnonzero((self.share[:, 0] == 0) & (self.left > 0))
-        self.share[other, 0] = 1 / (FLATTEN + vocabulary.size)
-        self.piece[other, 0] = np.where(signs[other] < 128, vocabulary.first_byte + signs[other].astype(np.int64), -signs[other].astype(np.int64))
+                piece[at[hit], length - 1], share[at[hit], length - 1] = ids[found[hit]], weights[found[hit]]
+        other = np.flatnonzero((share[:, 0] == 0) & (left > 0))
+        share[other, 0] = 1 / (FLATTEN + self.vocabulary.size)
+        piece[other, 0] = np.where(signs[other] < 128, self.vocabulary.first_byte + signs[other].astype(np.int64), -signs[other].astype(np.int64))
         behind = np.ones(len(signs) + WIDEST)
-        order = np.argsort(self.left, kind="stable")
-        bounds = np.searchsorted(self.left[order], np.arange(1, self.left.max(initial=0) + 2))
-        for left, (low, high) in enumerate(zip(bounds, bounds[1:]), 1):
+        order = np.argsort(left, kind="stable")
+        bounds = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
+        for far, (low, high) in enumerate(zip(bounds, bounds[1:]), 1):
             nodes = order[low:high]
-            paths = self.share[nodes] * behind[nodes[:, None] + np.arange(1, WIDEST + 1)]
+            paths = share[nodes] * behind[nodes[:, None] + np.arange(1, WIDEST + 1)]
             behind[nodes] = paths.sum(axis=1)
-            self.share[nodes] = paths / behind[nodes, None]
-            if left % RESCALE == 0:  # only ratios count, and the weights of long stretches would underflow
+            share[nodes] = paths / behind[nodes, None]
+            if far % RESCALE == 0:  # only ratios count, and the weights of long stretches would underflow
                 behind[nodes[:, None] + np.arange(WIDEST)] /= behind[nodes, None]
 
     def walk(self, place: np.ndarray, node: np.ndarray, barred: np.ndarray, seed: np.ndarray, turn: int) -> dict[str, np.ndarray]:
-        """Draw a path from each node to its stretch's end; ``barred`` has a bit per length not allowed at the first."""
-        steps = []
-        while len(place):
+        """Draw a path from each node to its stretch's end; ``barred`` has a bit per length not allowed at the first.
+
+        The result has a row per piece, in the order of the places and along the text.
+        """
+        steps, row, taken_by = [], np.arange(len(place)), np.zeros(len(place), np.int64)
+        while len(row):
             share = self.share[node]
             some = np.flatnonzero(barred)
             share[some] *= (barred[some, None] >> np.arange(WIDEST)) & 1 == 0
             reached = np.cumsum(share, axis=1)
             drawn = (_noise(seed, self.left[node], turn) * reached[:, -1]).astype(np.float32)
             taken = (reached > np.minimum(drawn, np.nextafter(reached[:, -1], np.float32(0)))[:, None]).argmax(axis=1)
-            rows = np.arange(len(place))
-            own = share[rows, taken].astype(float)
+            rows = np.arange(len(row))
+            own = share[rows, taken]
             share[rows, taken] = 0
-            steps.append((place, node, barred | (1 << taken), self.piece[node, taken], np.log(own), share.sum(axis=1, dtype=float)))
+            steps.append((row, node, barred | (1 << taken), self.piece[node, taken], own, share.sum(axis=1)))
+            taken_by[row] += 1
             node = node + taken + 1
             on = self.left[node] > 0
-            place, node, seed, barred = place[on], node[on], seed[on], np.zeros(on.sum(), np.int64)
-        columns = [np.concatenate(x) for x in zip(*steps)]
-        longest = self.left.max()
-        columns.append(columns[0] * (longest + 1) + longest - self.left[columns[1]])  # the order along the text
-        order = np.argsort(columns[-1], kind="stable")
-        return dict(zip(("place", "node", "barred", "piece", "log", "rest", "key"), [x[order] for x in columns]))
-
-
-def sample_texts(texts: list[str | None], seeds: np.ndarray, samples: int, vocabulary: Vocabulary) -> pd.DataFrame:
+            row, node, seed, barred = row[on], node[on], seed[on], np.zeros(np.count_nonzero(on), np.int64)
+        first = np.cumsum(taken_by) - taken_by
+        out = [np.empty(taken_by.sum(), x.dtype) for x in steps[0]]
+        for step, columns in enumerate(steps):
+            at = first[columns[0]] + step
+            for column, values in zip(out, columns):
+                column[at] = values
+        path = dict(zip(("place", "node", "barred", "piece", "log", "rest"), out))
+        path["place"], path["log"], path["rest"] = place[out[0]], np.log(out[4].astype(float)), out[5].astype(float)
+        path["key"] = path["place"] * (self.longest + 1) + self.longest - self.left[out[1]]  # grows along the text
+        return path
+
+
+def _largest(values: np.ndarray, begin: np.ndarray, index: np.ndarray, most: int) -> np.ndarray:
+    """Places of the ``most`` largest finite values of each run of ``index``; the runs start at ``begin``."""
+    values, found = values.copy(), []
+    for _ in range(most):
+        at = np.flatnonzero((values == np.maximum.reduceat(values, begin)[index]) & np.isfinite(values))
+        at = at[np.diff(index[at], prepend=-1) > 0]
+        values[at] = -np.inf
+        found.append(at)
+    return np.concatenate(found)
+
+
+def sample_texts(texts: list[str | None], seeds: np.ndarray, samples: int, lattices: Lattices) -> pd.DataFrame:
     """(row, sample, ids, log_probability, inclusion) of each text's samples, the first sample first."""
-    numbers: dict[str, int] = {}
     stretches = [pre_tokens(text) for text in texts]
-    which = np.array([numbers.setdefault(s, len(numbers)) for row in stretches for s in row], np.int64)
+    start = lattices.nodes([s for row in stretches for s in row])
     sizes = np.array([len(row) for row in stretches], np.int64)
     ends, out = np.cumsum(sizes), [(row, 1, b"", 0.0, 1.0) for row in np.flatnonzero(sizes == 0).tolist()]
-    if len(which):
-        out += _sample(Lattices(list(numbers), vocabulary), which, sizes, ends, seeds, samples)
+    if len(start):
+        out += _sample(lattices, start, sizes, ends, seeds, samples)
     return pd.DataFrame(out, columns=["row", "sample", "ids", "log_probability", "inclusion"])
 
 
-def _sample(lattices: Lattices, which: np.ndarray, sizes: np.ndarray, ends: np.ndarray, seeds: np.ndarray, samples: int) -> list[tuple]:
+def _sample(lattices: Lattices, starts: np.ndarray, sizes: np.ndarray, ends: np.ndarray, seeds: np.ndarray, samples: int) -> list[tuple]:
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    place_seed = (_noise(seeds[owner], np.arange(len(which)) - (ends - sizes)[owner]) * (1 << 52)).astype(np.uint64)
+    place_seed = (_noise(seeds[owner], np.arange(len(starts)) - (ends - sizes)[owner]) * (1 << 52)).astype(np.uint64)
     rows = np.flatnonzero(sizes)
     # The region that each row draws from: at first the whole lattice.
     chosen = pd.DataFrame({
         "row": rows, "bound": -np.log(-np.log(_noise(seeds[rows], 1 << 40))), "before": 0.0, "place": (ends - sizes)[rows],
-        "node": lattices.start[which[(ends - sizes)[rows]]], "barred": 0, "key": -1,
+        "node": starts[(ends - sizes)[rows]], "barred": 0, "key": -1,
     })
     regions, paths, found = [], {row: (np.empty(0, np.int64), np.empty(0, np.int32)) for row in rows.tolist()}, []
     sources = {0: paths}
@@ -179,7 +223,7 @@ def _sample(lattices: Lattices, which: np.ndarray, sizes: np.ndarray, ends: np.n
         many = ends[row] - first
         start = np.cumsum(many) - many
         place = np.arange(many.sum()) + np.repeat(first - start, many)
-        node, barred = lattices.start[which[place]], np.zeros(len(place), np.int64)
+        node, barred = starts[place], np.zeros(len(place), np.int64)
         node[start], barred[start] = chosen["node"], chosen["barred"]
         path = lattices.walk(place, node, barred, place_seed[place], turn)
         begin = np.searchsorted(path["place"], first)
@@ -191,10 +235,8 @@ def _sample(lattices: Lattices, which: np.ndarray, sizes: np.ndarray, ends: np.n
             mass = before + np.log(path["rest"])
         bound = chosen["bound"].to_numpy()[index]
         noise = mass - np.log(np.exp(mass - bound) - np.log(_noise(place_seed[path["place"]], lattices.left[path["node"]], turn, 7)))
-        others = np.flatnonzero(path["rest"] > 0)
-        others = others[np.lexsort((-noise[others], index[others]))]
         # No row draws from more regions than it has samples left, and one more gives the limit.
-        others = others[np.arange(len(others)) - np.searchsorted(index[others], index[others]) <= samples - turn]
+        others = _largest(np.where(path["rest"] > 0, noise, -np.inf), begin, index, samples - turn + 1)
         regions.append(pd.DataFrame({
             "row": row[index[others]], "bound": noise[others], "before": before[others],
             **{c: path[c][others] for c in ("place", "node", "barred", "key")}, "turn": turn,
@@ -231,10 +273,11 @@ def sample_segmentations(
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary(model_path)
+        lattices = Lattices(vocabulary)
         for batch in batches:
-            for first in range(0, len(batch), DOCS):
-                part = batch.iloc[first : first + DOCS]
-                found = sample_texts(part["text"].tolist(), part["seed"].to_numpy(), samples, vocabulary)
+            signs = np.cumsum([len(text or "") for text in batch["text"]])
+            for _, part in batch.groupby(signs // SIGNS):
+                found = sample_texts(part["text"].tolist(), part["seed"].to_numpy(), samples, lattices)
                 ids = [_with_bytes(np.frombuffer(x, np.int32) if isinstance(x, bytes) else x, vocabulary.first_byte) for x in found["ids"]]
                 yield found.assign(id=part["id"].to_numpy()[found["row"]], ids=[x.astype("<i4").tobytes() for x in ids], text=[vocabulary.decode(x) for x in ids])[
                     ["id", "sample", "ids", "log_probability", "inclusion", "text"]
