@@ -16,7 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stresslens.plans import analytics, curation, erasure, incremental, nightly, outlook, population, published, quality, refresh, reports
+from stresslens.plans import analytics, curation, erasure, incremental, nightly, outlook, population, published, quality, refresh, reports, velocity, weight_fit
 from stresslens.plans.chain import ScoringChain
 from stresslens.plans.marts import PROFILE_COLUMNS
 from stresslens.session import apply_recommended_conf, checkpoint, output_folder, run_folder
@@ -57,6 +57,11 @@ def spend_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_chain(spark, tables_dir).velocity()
 
 
+def holder_month_velocity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per holder and month: peak and month-end rolling spend."""
+    return velocity.holder_month_velocity_summary(load_chain(spark, tables_dir).velocity())
+
+
 def monthly_cashflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holder-month: income, spend, high-risk, weekend and ATM totals with counts."""
     return load_chain(spark, tables_dir).monthly
@@ -313,6 +318,14 @@ def early_warning_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published.early_warning_backtest(published.published_scores(pipe.txns, pipe.holders), published.stress_outcomes(pipe.staged))
 
 
+def stress_weight_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component weights learned from labelled stress periods; how they do on other holders is written beside them."""
+    pipe = load_chain(spark, tables_dir)
+    weights, comparison = weight_fit.stress_weight_fit(pipe.scores, published.stress_outcomes(pipe.staged))
+    comparison.write.mode("overwrite").parquet(output_folder(spark, "stress-weights", tables_dir))
+    return weights
+
+
 # ---- analytics ---------------------------------------------------------------------------
 
 def weekly_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,3 +72,15 @@ def spend_velocity(
         dollars("_h30").alias("rolling_30d_high_risk_spend"),
         dollars("_acc").alias("spend_acceleration_7d"),
     )
+
+
+def holder_month_velocity_summary(velocity: DataFrame) -> DataFrame:
+    """Per holder and month: the highest rolling spend, and the one after the month's last transaction."""
+    last = F.max_by(F.struct("rolling_7d_spend", "rolling_30d_spend"), F.struct("transaction_date", "transaction_id"))
+    months = velocity.groupBy("user_id", "txn_month").agg(
+        F.max("rolling_7d_spend").alias("peak_7d_spend"), F.max("rolling_30d_spend").alias("peak_30d_spend"), last.alias("last")
+    )
+    return months.select(
+        "user_id", "txn_month", "peak_7d_spend", "peak_30d_spend",
+        F.col("last.rolling_7d_spend").alias("month_end_7d_spend"), F.col("last.rolling_30d_spend").alias("month_end_30d_spend"),
+    )
