@@ -114,22 +114,42 @@ def _look_up(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(known[found] == keys, found, -1)
 
 
-def extend_phrases(codes: np.ndarray, frequent: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Count a block's phrases of ``length`` words whose two parts of one word less are frequent.
+class BlockNames:
+    """A block's frequent phrases. Those of each length are numbered in the order of their keys.
 
-    ``frequent`` has the block's frequent phrases of all smaller lengths: ``local`` is their
-    name in this block, ``w1`` and so on are the numbers of their words.
+    A word's key is its code in the block; a longer phrase's key is made of the numbers of
+    its two parts of one word less. ``frequent`` gives the phrases by the numbers that their
+    words have in the whole corpus, ``w1`` and so on.
     """
-    names, shorter = codes.astype(np.int64), None
-    for k in range(1, length):
-        shorter = frequent[frequent["length"] == k].sort_values("local")
-        names = _look_up(shorter["local"].to_numpy(np.int64), names)
-        # An occurrence of k words joins the one that starts a place further on.
+
+    def __init__(self, frequent: pd.DataFrame):
+        words = frequent[frequent["length"] == 1].sort_values("local")
+        self.keys, self.words = [words["local"].to_numpy(np.int64)], [words[["w1"]].to_numpy(np.int64)]
+        order = np.argsort(self.words[0][:, 0])
+        for length in range(2, frequent["length"].max() + 1 if len(frequent) else 2):
+            rows = frequent.loc[frequent["length"] == length, [f"w{k}" for k in range(1, length + 1)]].to_numpy(np.int64)
+            names = [order[np.searchsorted(self.words[0][order, 0], column)] for column in rows.T]
+            for known in [*self.keys[1:], None]:
+                names = [left << 32 | right for left, right in zip(names, names[1:])]
+                names = names if known is None else [_look_up(known, key) for key in names]
+            by_key = np.argsort(names[0])
+            self.keys.append(names[0][by_key])
+            self.words.append(rows[by_key])
+
+
+def extend_phrases(codes: np.ndarray, frequent: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Count a block's phrases of ``length`` words whose two parts of one word less are frequent."""
+    block, names = BlockNames(frequent), codes.astype(np.int64)
+    for known in block.keys:
+        names = _look_up(known, names)
+        # An occurrence joins the one that starts a place further on.
         names = np.where((names[:-1] >= 0) & (names[1:] >= 0), names[:-1] << 32 | names[1:], -1)
+    if len(block.keys) < length - 1:
+        names = names[:0]
     found, n = np.unique(names[names >= 0], return_counts=True)
-    left, right = found >> 32, found & 0xFFFF_FFFF
-    words = {f"w{k}": shorter[f"w{k}"].to_numpy()[left] for k in range(1, length)}
-    return pd.DataFrame({"local": found, **words, f"w{length}": shorter[f"w{length - 1}"].to_numpy()[right], "n": n})
+    shorter = block.words[-1]
+    words = np.column_stack([shorter[found >> 32], shorter[found & 0xFFFF_FFFF, -1]]) if len(found) else np.empty((0, length), np.int64)
+    return pd.DataFrame(words, columns=[f"w{k}" for k in range(1, length + 1)]).assign(n=n)
 
 
 def _extension(length: int):
@@ -162,12 +182,12 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     for length in range(2, longest + 1):
         key = [f"w{k}" for k in range(1, length + 1)]
 
-        schema = f"block long, local long, {', '.join(f'{w} long' for w in key)}, n long"
+        schema = f"block long, {', '.join(f'{w} long' for w in key)}, n long"
         groups = texts.groupBy("block").cogroup(known.drop("total").groupBy("block")).applyInPandas(_extension(length), schema)
         if length < longest:
             found = written(_frequent(groups, key, least).drop("n"), f"length={length}")
             # Missing words are 0, not null, which pandas would turn into inexact numbers.
-            known = known.withColumn(key[-1], F.lit(0).cast("long")).unionByName(found.withColumn("length", F.lit(length)))
+            known = known.withColumn(key[-1], F.lit(0).cast("long")).unionByName(found.withColumns({"length": F.lit(length), "local": F.lit(0).cast("long")}))
             totals = found.select(*key, "total").distinct()
         else:
             totals = written(groups.groupBy(*key).agg(F.sum("n").alias("total")).where(F.col("total") >= least), f"length={length}")
