@@ -41,18 +41,26 @@ def split_lines(text: Column) -> Column:
 
 
 def line_key(line: Column, min_length: int = MIN_LENGTH) -> Column:
-    """Two hashes of a line's key; null for lines too short to count."""
+    """The text under which a line is counted; null for lines too short to count."""
     key = F.trim(line, F.lit(WHITE_SPACE))
     # Only A-Z change; where no other letters occur, the plain function does the same much faster.
     key = F.when(F.octet_length(key) == F.length(key), F.lower(key)).otherwise(F.translate(key, UPPER, LOWER))
-    hashes = F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
-    return F.when(F.length(key) >= min_length, hashes)
+    return F.when(F.length(key) >= min_length, key)
+
+
+def _is_in(values: Column, value: Column) -> Column:
+    """Whether a sorted array of numbers holds ``value``; a long one is searched by halving steps."""
+    steps = F.array(*[F.lit(1 << i) for i in range(30, -1, -1)])
+    last = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(values, at + step) <= value, at + step).otherwise(at))
+    return F.coalesce(F.when(F.size(values) <= 64, F.array_contains(values, value)).otherwise(F.get(values, last) == value), F.lit(False))
 
 
 def held_lines(docs: DataFrame, id_col: str, text_col: str, min_length: int = MIN_LENGTH) -> DataFrame:
     """(id, h1, h2) of every line key that a document holds, once for each document."""
+    # Distinct as texts, which Spark finds by hashing; structs would be compared pair by pair.
     keys = F.array_distinct(F.transform(split_lines(F.col(text_col)), lambda x: line_key(x, min_length)))
-    return docs.select(F.col(id_col).alias("id"), F.explode(keys).alias("key")).where("key IS NOT NULL").select("id", "key.*")
+    held = docs.select(F.col(id_col).alias("id"), F.explode(keys).alias("key")).where("key IS NOT NULL")
+    return held.select("id", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
 
 
 def count_lines(held: DataFrame, *by: str) -> DataFrame:
@@ -134,10 +142,10 @@ def drop_common_lines(
     held = checkpoint(held_lines(docs, id_col, text_col, min_length))
     # Written out, so that the join on a line that very many documents hold can be split.
     common = checkpoint(common_lines(held, min_docs))
-    lost = held.join(common, KEY).where(F.col("id") < F.col("last_id")).groupBy("id").agg(F.collect_set("h1").alias("lost"))
+    lost = held.join(common, KEY).where(F.col("id") < F.col("last_id")).groupBy("id").agg(F.array_sort(F.collect_set("h1")).alias("lost"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = split_lines(F.col("text"))
-    stays = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(F.col("lost"), line_key(x, min_length)["h1"]), F.lit(False)))
+    stays = F.filter(lines, lambda x: ~((F.length(x) >= min_length) & _is_in(F.col("lost"), F.xxhash64(line_key(x, min_length)))))
     rows = rows.join(lost, "id", "left").withColumn("kept", F.when(F.col("lost").isNotNull(), stays))
     text = F.when(F.col("lost").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n"))
     if counts:
