@@ -34,6 +34,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -47,7 +49,7 @@ SAMPLES = 2
 WIDEST = 16  # characters of a piece
 FLATTEN = 200  # added to a piece's rank: the larger, the less the commonest pieces stand out
 SIGNS = 1_000_000  # characters sampled together
-NODES = 1_500_000  # characters whose lattices are kept
+NODES, KEPT_NODES = 2_000_000, 1_000_000  # characters whose lattices are kept, and that stay when room is short
 RESCALE = 32  # characters after which path weights are scaled anew
 
 _RANDOM = np.random.default_rng(11).integers(1, 1 << 63, WIDEST, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -110,15 +112,25 @@ class Lattices:
         self.piece, self.share = np.zeros((nodes, WIDEST), np.int32), np.zeros((nodes, WIDEST), np.float32)
 
     def nodes(self, stretches: list[str]) -> np.ndarray:
-        """The first node of each stretch; lattices that are missing are built, and old ones go when room is short."""
-        new = [x for x in dict.fromkeys(stretches) if x not in self.start]
+        """The first node of each stretch; lattices that are missing are built, and later ones go when room is short."""
+        found = np.fromiter(map(self.start.get, stretches, repeat(-1)), np.int64, len(stretches))
+        missing = np.flatnonzero(found < 0).tolist()
+        if not missing:
+            return found
+        new = list(dict.fromkeys(stretches[i] for i in missing))
         if self.used + sum(map(len, new)) + len(new) > len(self.left):
-            new = list(dict.fromkeys(stretches))
-            self.left = self.piece = self.share = None  # free before the new ones are made
-            self._clear(max(NODES, sum(map(len, new)) + len(new)))
+            # The first stretches met are the commonest, by and large.
+            self.start = {x: at for x, at in self.start.items() if at + len(x) < KEPT_NODES}
+            self.used = max((at + len(x) + 1 for x, at in self.start.items()), default=0)
+            missing, new = range(len(stretches)), [x for x in dict.fromkeys(stretches) if x not in self.start]
+            if self.used + sum(map(len, new)) + len(new) > len(self.left) or len(self.left) > NODES:
+                new = list(dict.fromkeys(stretches))
+                self.left = self.piece = self.share = None  # free before the new ones are made
+                self._clear(max(NODES, sum(map(len, new)) + len(new)))
         if new:
             self._build(new)
-        return np.fromiter(map(self.start.__getitem__, stretches), np.int64, len(stretches))
+        found[missing] = [self.start[stretches[i]] for i in missing]
+        return found
 
     def _build(self, stretches: list[str]) -> None:
         lengths = np.fromiter(map(len, stretches), np.int64, len(stretches)) + 1
@@ -126,6 +138,7 @@ class Lattices:
         ends, own = np.cumsum(lengths) - 1, slice(self.used, self.used + len(signs))
         self.start.update(zip(stretches, (ends - lengths + 1 + self.used).tolist()))
         left, piece, share = self.left[own], self.piece[own], self.share[own]
+        piece[:], share[:] = 0, 0
         left[:] = np.repeat(ends, lengths) - np.arange(len(signs))
         self.used, self.longest = self.used + len(signs), max(self.longest, int(left.max()))
         at, keys = np.arange(len(signs)), np.zeros(len(signs), np.uint64)
@@ -255,6 +268,12 @@ def _sample(lattices: Lattices, starts: np.ndarray, sizes: np.ndarray, ends: np.
     return [(r, turn, ids, log, float(-np.expm1(-np.exp(log - limit[r]))) if r in limit else 1.0) for r, turn, ids, log in found]
 
 
+@lru_cache(maxsize=1)
+def shared_lattices(model_path: str) -> Lattices:
+    """The lattices of this Python worker, which outlives tasks."""
+    return Lattices(Vocabulary(model_path))
+
+
 def _with_bytes(ids: np.ndarray, first_byte: int) -> np.ndarray:
     """Ids with every character outside the vocabulary as its byte pieces."""
     if not len(ids) or ids.min() >= 0:
@@ -272,8 +291,8 @@ def sample_segmentations(
     """
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(model_path)
-        lattices = Lattices(vocabulary)
+        lattices = shared_lattices(model_path)
+        vocabulary = lattices.vocabulary
         for batch in batches:
             signs = np.cumsum([len(text or "") for text in batch["text"]])
             for _, part in batch.groupby(signs // SIGNS):
