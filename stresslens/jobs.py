@@ -16,7 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stresslens.plans import analytics, curation, erasure, incremental, nightly, outlook, population, published, quality, refresh, reports, velocity, weight_fit
+from stresslens.plans import analytics, curation, erasure, incremental, learned, nightly, outlook, population, published, quality, refresh, reports, velocity, weight_fit
 from stresslens.plans.chain import ScoringChain
 from stresslens.plans.marts import PROFILE_COLUMNS
 from stresslens.session import apply_recommended_conf, checkpoint, output_folder, run_folder
@@ -470,3 +470,21 @@ def next_month_stress_forecast(spark: SparkSession, tables_dir: str) -> DataFram
 def transaction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unusual each transaction's amount is for its holder and category."""
     return outlook.transaction_anomaly_scores(load_chain(spark, tables_dir).staged)
+
+
+# ---- learned models --------------------------------------------------------------------------
+
+def stress_period_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: the probability that it falls into a stress period of its holder."""
+    return learned.stress_period_classifier(load_chain(spark, tables_dir).staged)
+
+
+def cohort_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per holder: the cohort that its transactions suggest, to check and fill the stored one."""
+    pipe = load_chain(spark, tables_dir)
+    return learned.cohort_classifier(pipe.curated, pipe.holders)
+
+
+def user_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per holder: its behavioural segment, with the monthly habits it was placed by."""
+    return learned.user_behaviour_clusters(load_chain(spark, tables_dir).signals)
