@@ -4,8 +4,12 @@ Phone numbers, payment cards, social security numbers, network addresses and dat
 are checked for validity and then permuted within the valid values of their format by
 a Feistel network under a secret key. E-mail names and credentials are permuted
 letter by letter and digit by digit in the same way. One key always gives a value the
-same pseudonym, so records about a person stay linked across documents, and no table
-of replaced values is kept. Everything runs in Spark's own expressions.
+same pseudonym, however its digits are grouped, so records about a person stay linked
+across documents, and no table of replaced values is kept. Everything runs in Spark's
+own expressions.
+
+The key is part of the query's plan. Whoever may read plans and event logs could undo the
+pseudonyms, so keep these as closely as the original texts.
 
 Edge cases: a null text stays null; texts without personal data, and numbers that
 fail their check (a card's check digit, a month 13), stay as they are. Repeated rows
@@ -20,18 +24,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY_SETTING = "spark.stresslens.pseudonymKey"
+KEY_SETTING = "spark.stresslens.pseudonym.secret"  # Spark hides settings with such names in its logs
 ROUNDS = 6
 
 # What each kind of personal data looks like. Every pattern has a bounded length or a
 # fixed start, so that a long text without spaces is still read in linear time.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "credential": r"\bAKIA[A-Z0-9]{16}\b|\b(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{8,200}",
+    "credential": r"\bAKIA[A-Z0-9]{16}\b|(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_.!@#$%^&*=~?-]{7,2000}[A-Za-z0-9]",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
-    "date": r"(?<![0-9/-])(?:19|20)[0-9]{2}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}(?![0-9/-])",
+    "date": r"(?<![0-9/-])(?:19|20)[0-9]{2}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}(?![0-9/-])"
+    r"|(?<![0-9./-])[0-9]{2}(?:\.[0-9]{2}\.|-[0-9]{2}-|/[0-9]{2}/)(?:19|20)[0-9]{2}(?![0-9/-])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "phone": r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "phone": r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+    r"|(?:\+1[ .-]?|(?<![A-Za-z0-9.]))[2-9][0-9]{2}[2-9][0-9]{6}(?![A-Za-z0-9])|\+[1-9](?:[ .-]?[0-9]){7,14}(?![0-9])",
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
 ANY = "|".join(PATTERNS.values())
@@ -113,24 +119,27 @@ def luhn_sum(digits: Column) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     """Keep the first digit, permute the others, and give the check digit that fits."""
-    body = F.concat(F.substring(value, 1, 1), permute_text(F.substring(value, F.lit(2), F.length(value) - 2), key, "card"))
-    check = (10 - luhn_sum(F.concat(_digits(body), F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(_digits(value)) % 10 == 0, F.concat(body, check.cast("string")))
+    digits = _digits(value)
+    body = F.concat(F.substring(digits, 1, 1), permute_text(F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card"))
+    check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
+    return F.when(luhn_sum(digits) % 10 == 0, _refill(value, F.concat(body, check.cast("string"))))
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Area codes and exchanges start with 2 to 9; a leading country code stays.
+    """North American area codes and exchanges start with 2 to 9; a leading country code stays.
 
-    Other numbers stay too, unless a plus sign marks them as a phone number: then
-    any digits may take the place of theirs.
+    Other numbers stay too, unless a plus sign marks them as a phone number: then any
+    digits may take the place of their last eight, or last seven if there are only eight.
     """
     digits = _digits(value)
     area, line = F.substring(digits, -10, 3).cast("long") - 200, F.substring(digits, -7, 7).cast("long") - 2_000_000
     new = permute_number(area * 8_000_000 + line, 800, 8_000_000, key, "phone")
     new = F.concat((F.floor(new / 8_000_000) + 200).cast("string"), (new % 8_000_000 + 2_000_000).cast("string"))
-    valid = area.between(0, 799) & (line >= 0)
-    new = F.when(valid, new).when(value.startswith("+"), permute_text(F.substring(digits, -10, 10), key, "phone"))
-    return _refill(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), new))
+    american = (F.length(digits) == 10) & ~value.startswith("+") | (F.length(digits) == 11) & digits.startswith("1")
+    own = F.least(F.length(digits) - 1, F.lit(8))
+    abroad = permute_text(F.substring(digits, F.length(digits) - own + 1, own), key, "phone")
+    new = F.when(american & area.between(0, 799) & (line >= 0), new).when(value.startswith("+"), abroad)
+    return _refill(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - F.length(new)), new))
 
 
 def _ssn(value: Column, key: str) -> Column:
@@ -152,13 +161,25 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A day of 1900 to 2099 becomes another one; numbers past the last day are permuted again."""
-    day = F.datediff(F.try_to_timestamp(F.translate(value, "/", "-"), F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    """A day of 1900 to 2099 becomes another one; numbers past the last day are permuted again.
+
+    Dates with slashes that don't start with the year have the month first, if that gives a valid date.
+    """
+    digits = _digits(value)
+
+    def day_of(form: str) -> Column:
+        return F.datediff(F.try_to_timestamp(digits, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
+
+    year_first, month_first = F.substring(value, 3, 1).between("0", "9"), F.substring(value, 3, 1) == "/"
+    month_first = month_first & day_of("MMddyyyy").isNotNull()
+    day = F.when(year_first, day_of("yyyyMMdd")).when(month_first, day_of("MMddyyyy")).otherwise(day_of("ddMMyyyy"))
     left, right = 271, 270
     walk = F.aggregate(F.sequence(F.lit(1), F.lit(8)), permute_number(day, left, right, key, "date"),
                        lambda x, _: F.when(x < DAYS, x).otherwise(permute_number(x, left, right, key, "date")))
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), walk.cast("int"))
-    return F.when(day.isNotNull(), _refill(value, F.date_format(new, "yyyyMMdd")))
+    new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), walk.cast("int")), "yyyyMMdd")
+    year, month, of_month = F.substring(new, 1, 4), F.substring(new, 5, 2), F.substring(new, 7, 2)
+    new = F.when(year_first, new).when(month_first, F.concat(month, of_month, year)).otherwise(F.concat(of_month, month, year))
+    return F.when(day.isNotNull(), _refill(value, new))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -168,7 +189,7 @@ def _email(value: Column, key: str) -> Column:
 
 def _credential(value: Column, key: str) -> Column:
     """A key word and what joins it to the secret stay."""
-    secret = F.regexp_extract(value, "[A-Za-z0-9+/_-]+$", 0)
+    secret = F.regexp_extract(value, r"^[^=:]*[=:]\s*[\"']?(.*)$", 1)
     secret = F.when(value.startswith("AKIA"), F.substring(value, 5, 100)).otherwise(secret)
     return F.concat(F.substring(value, F.lit(1), F.length(value) - F.length(secret)), permute_text(secret, key, "credential"))
 
