@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stresslens import config as C
-from stresslens import schemas
+from stresslens import jobs, schemas
 from stresslens.plans import marts, outlook, quality, refresh, reports
 from stresslens.plans.chain import ScoringChain
 from stresslens.sources import sinks
@@ -166,3 +166,10 @@ def test_equal_amounts_have_no_spread(spark):
     staged = spark.createDataFrame(rows, "transaction_id string, user_id string, transaction_date date, category string, transaction_type string, amount double")
     got = [r for r in outlook.transaction_anomaly_scores(staged).collect() if r.transaction_id.endswith("14")]
     assert [(r.compared_with, r.is_anomaly) for r in got] == [("everyone", False)] * 3
+
+
+def test_cohort_health_from_score_counts(spark, sf001):
+    chain = jobs.load_scored_chain(spark, sf001)
+    want = {(r.cohort, r.txn_month): r for r in chain.cohort_health().collect()}
+    got = marts.cohort_health_of_counts(marts.cohort_score_counts(chain.scores)).collect()
+    assert {(r.cohort, r.txn_month): r for r in got} == want and len(got) == len(want)
