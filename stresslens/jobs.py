@@ -16,7 +16,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stresslens.plans import analytics, curation, erasure, incremental, learned, nightly, outlook, population, published, quality, refresh, reports, velocity, weight_fit
+from stresslens.plans import analytics, curation, erasure, income_shock, incremental, learned, merchants, nightly, outlook, population, published, quality
+from stresslens.plans import reconciliation, refresh, repair, reports, stress_periods, velocity, weight_fit
 from stresslens.plans.chain import ScoringChain
 from stresslens.plans.marts import PROFILE_COLUMNS
 from stresslens.session import apply_recommended_conf, checkpoint, output_folder, run_folder
@@ -326,6 +327,43 @@ def stress_weight_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weights
 
 
+# ---- audits and repairs --------------------------------------------------------------------
+
+def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: what became of every delivery and its amount, beside the cash-flow totals."""
+    pipe = load_chain(spark, tables_dir)
+    return reconciliation.ledger_reconciliation(pipe.txns, pipe.holders, pipe.monthly_cents)
+
+
+def repair_and_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores before and after misspelt ids, categories, types and cohorts are repaired in stored copies."""
+    pipe = load_chain(spark, tables_dir)
+    categories = [r["category"] for r in read_named(spark, tables_dir, "spend_categories").collect()]  # a short, fixed list
+    return repair.rescored(pipe.scores, *repair.write_repaired(pipe.curated, pipe.holders, categories, run_folder(spark, "repair")))
+
+
+def merchant_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merchant behind every merchant text of the ledger."""
+    return merchants.merchant_directory(load_chain(spark, tables_dir).curated)
+
+
+def income_shock_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each holder's score and band if the latest month's income fell by 10, 30 or 50 percent."""
+    monthly = checkpoint(load_chain(spark, tables_dir).monthly_cents)
+    return income_shock.income_shock_test(monthly, load_chain(spark, tables_dir).with_monthly(monthly).user_risk_profile())
+
+
+def score_fairness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """False alerts and missed stress periods of the score, by state and by age."""
+    pipe = load_chain(spark, tables_dir)
+    return stress_periods.score_fairness_audit(pipe.scores, published.stress_outcomes(pipe.staged), pipe.holders)
+
+
+def stress_onset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How spending shifts between categories around the start of stress periods."""
+    return stress_periods.stress_onset_profile(load_chain(spark, tables_dir).staged)
+
+
 # ---- analytics ---------------------------------------------------------------------------
 
 def weekly_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:

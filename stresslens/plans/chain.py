@@ -72,3 +72,9 @@ class ScoringChain:
         other = ScoringChain(self.txns, self.holders, self.cfg)
         other.__dict__["scores_units"] = scores_units
         return other
+
+    def with_monthly(self, monthly_cents: DataFrame) -> "ScoringChain":
+        """A copy that scores the given (e.g. persisted) monthly cash flow."""
+        other = ScoringChain(self.txns, self.holders, self.cfg)
+        other.__dict__["monthly_cents"] = monthly_cents
+        return other
