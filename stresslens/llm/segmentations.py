@@ -81,17 +81,25 @@ class Vocabulary:
                 if not (model.is_control(i) or model.is_unknown(i)) and len(piece) <= WIDEST:
                     by_length.setdefault(len(piece), []).append((piece, i, min(-model.get_score(i), self.size)))
         self.first_byte = self.bytes.index(b"\x00")
-        self.pieces = {}
-        for length, found in by_length.items():
-            signs = np.frombuffer("".join(p for p, _, _ in found).encode("utf-32-le"), np.uint32).reshape(-1, length)
+        self.signs, self.sizes = np.frombuffer(b"".join(self.bytes), np.uint8), np.array([len(x) for x in self.bytes])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        # By length, the keys of all pieces and beginnings of pieces; a beginning that is no piece has the id -1.
+        self.beginnings = []
+        for length in range(1, max(by_length) + 1):
+            found = {p[:length]: (-1, 0.0) for longer in by_length if longer > length for p, _, _ in by_length[longer]}
+            found |= {p: (i, 1 / (FLATTEN + rank)) for p, i, rank in by_length.get(length, [])}
+            signs = np.frombuffer("".join(found).encode("utf-32-le"), np.uint32).reshape(-1, length)
             keys = (signs.astype(np.uint64) * _RANDOM[:length]).sum(axis=1, dtype=np.uint64)
             order = np.argsort(keys)
-            weights = 1 / (FLATTEN + np.array([rank for _, _, rank in found]))
-            self.pieces[length] = keys[order], np.array([i for _, i, _ in found], np.int32)[order], weights[order]
+            ids, weights = zip(*found.values())
+            self.beginnings.append((keys[order], np.array(ids, np.int32)[order], np.array(weights)[order]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation, without the encoder's first space."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        signs = self.signs[np.arange(sizes.sum()) + np.repeat(self.starts[ids] - ends + sizes, sizes)]
+        return signs.tobytes().decode("utf-8", "replace")[1:]
 
 
 class Lattices:
@@ -142,25 +150,26 @@ class Lattices:
         left[:] = np.repeat(ends, lengths) - np.arange(len(signs))
         self.used, self.longest = self.used + len(signs), max(self.longest, int(left.max()))
         at, keys = np.arange(len(signs)), np.zeros(len(signs), np.uint64)
-        for length in range(1, WIDEST + 1):
+        for length, (known, ids, weights) in enumerate(self.vocabulary.beginnings, 1):
             inside = left[at] >= length
             at, keys = at[inside], keys[inside] + signs[at[inside] + length - 1] * _RANDOM[length - 1]
-            if length in self.vocabulary.pieces:
-                known, ids, weights = self.vocabulary.pieces[length]
-                found = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                hit = known[found] == keys
-                piece[at[hit], length - 1], share[at[hit], length - 1] = ids[found[hit]], weights[found[hit]]
+            found = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            hit = known[found] == keys
+            at, keys, found = at[hit], keys[hit], found[hit]
+            whole = ids[found] >= 0
+            piece[at[whole], length - 1], share[at[whole], length - 1] = ids[found[whole]], weights[found[whole]]
         other = np.flatnonzero((share[:, 0] == 0) & (left > 0))
         share[other, 0] = 1 / (FLATTEN + self.vocabulary.size)
         piece[other, 0] = np.where(signs[other] < 128, self.vocabulary.first_byte + signs[other].astype(np.int64), -signs[other].astype(np.int64))
         behind = np.ones(len(signs) + WIDEST)
+        reach = np.lib.stride_tricks.sliding_window_view(behind, WIDEST)
         order = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
         for far, (low, high) in enumerate(zip(bounds, bounds[1:]), 1):
             nodes = order[low:high]
-            paths = share[nodes] * behind[nodes[:, None] + np.arange(1, WIDEST + 1)]
-            behind[nodes] = paths.sum(axis=1)
-            share[nodes] = paths / behind[nodes, None]
+            paths = share.take(nodes, axis=0) * reach[nodes + 1]
+            total = np.einsum("ij->i", paths)
+            behind[nodes], share[nodes] = total, paths / total[:, None]
             if far % RESCALE == 0:  # only ratios count, and the weights of long stretches would underflow
                 behind[nodes[:, None] + np.arange(WIDEST)] /= behind[nodes, None]
 
@@ -171,7 +180,7 @@ class Lattices:
         """
         steps, row, taken_by = [], np.arange(len(place)), np.zeros(len(place), np.int64)
         while len(row):
-            share = self.share[node]
+            share = self.share.take(node, axis=0)
             some = np.flatnonzero(barred)
             share[some] *= (barred[some, None] >> np.arange(WIDEST)) & 1 == 0
             reached = np.cumsum(share, axis=1)
@@ -180,7 +189,7 @@ class Lattices:
             rows = np.arange(len(row))
             own = share[rows, taken]
             share[rows, taken] = 0
-            steps.append((row, node, barred | (1 << taken), self.piece[node, taken], own, share.sum(axis=1)))
+            steps.append((row, node, barred | (1 << taken), self.piece[node, taken], own, np.einsum("ij->i", share)))
             taken_by[row] += 1
             node = node + taken + 1
             on = self.left[node] > 0
