@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stresslens.operators.sequence import chunked_window, running_totals, sequence_positions
+from stresslens.operators.sequence import chunked_window, long_keys, running_totals, sequence_positions
 from stresslens.plans.analytics import stress_period_episodes
 from stresslens.plans.velocity import spend_velocity
 
@@ -95,6 +95,16 @@ def test_spend_velocity_independent_of_chunking(spark):
         assert sorted(other.collect()) == sorted(base.collect()), (chunk_rows, parts)
 
 
+def test_spend_velocity_takes_only_heavy_holders_apart(spark):
+    staged = _staged(spark)
+    heavy = long_keys(staged, "user_id", 100)
+    assert heavy == ["HOT"]
+    want = sorted(map(str, spend_velocity(staged, chunk_rows=40, num_partitions=6).collect()))
+    for holders in ([], heavy):
+        got = spend_velocity(staged, chunk_rows=40, num_partitions=6, heavy_holders=holders)
+        assert sorted(map(str, got.collect())) == want
+
+
 def test_spend_velocity_brute_force(spark):
     rows = _ledger_rows()
     got = {r.transaction_id: r for r in spend_velocity(_staged(spark), chunk_rows=40, num_partitions=6).collect()}
