@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stresslens import config as C
 from stresslens import jobs, schemas
-from stresslens.plans import marts, outlook, quality, refresh, reports
+from stresslens.plans import curation, marts, outlook, quality, refresh, reports
 from stresslens.plans.chain import ScoringChain
 from stresslens.sources import sinks
 from stresslens.sources.ledger import SchemaMismatchError, read_table
@@ -173,3 +173,15 @@ def test_cohort_health_from_score_counts(spark, sf001):
     want = {(r.cohort, r.txn_month): r for r in chain.cohort_health().collect()}
     got = marts.cohort_health_of_counts(marts.cohort_score_counts(chain.scores)).collect()
     assert {(r.cohort, r.txn_month): r for r in got} == want and len(got) == len(want)
+
+
+def test_duplicate_report_shuffles_by_transaction_only(spark, capsys):
+    def row(number, amount, day):  # made-up deliveries
+        return (number, "U1", dt.date(2024, 1, 1), "Shop", "groceries", amount, "debit", False, "card", dt.datetime(2024, 1, day))
+
+    rows = [row("A", 1.0, 1), row("A", 1.0, 1), row("B", None, 1), row("B", 2.0, 2), row("C", 3.0, 1), row("D", None, 1), row("D", None, 2), row("E", 4.0, 1), row("E", 5.0, 2)]
+    report = curation.duplicate_transaction_report(spark.createDataFrame(rows, schemas.LEDGER_TXNS))
+    got = {r.transaction_id: (r.deliveries, r.distinct_rows, r.amount_changed) for r in report.collect()}
+    assert got == {"A": (2, 1, False), "B": (2, 2, True), "D": (2, 2, False), "E": (2, 2, True)}
+    report.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "merchant_name" in line]
