@@ -25,3 +25,9 @@ def test_keys_that_share_a_mark_are_kept_apart(spark, monkeypatch):
     monkeypatch.setattr(dedup, "MARK_BITS", 64)
     out = dedup.latest_per_key(_deliveries(spark), "key", "at").collect()
     assert len(out) == len(EXPECTED) and {r.key: r.value for r in out} == EXPECTED
+
+
+def test_counting_keys_is_spread_over_all_shuffle_partitions(spark):
+    repeated = dedup.repeated_hashes(spark.range(4000).selectExpr("id % 2000 AS key"), "key")
+    places = {row[0] for row in repeated.select(F.spark_partition_id()).collect()}
+    assert repeated.count() == 2000 and len(places) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
